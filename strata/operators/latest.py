@@ -51,15 +51,16 @@ def rank_key(df: DataFrame, order: Order) -> Column:
 
 
 def latest_per_key(
-    df: DataFrame, keys: list[str], order: Order, count_as: str | None = None
+    df: DataFrame, keys: list[str], order: Order, count_as: str | None = None, sum_of: str | None = None
 ) -> DataFrame:
     """One row per key: the first row under ``order``; optional row count per key.
 
     Remaining columns break any leftover tie (ascending), so the choice is
     deterministic. Output columns are the input columns, in input order, plus
-    ``count_as``.
+    ``count_as``. With ``sum_of``, ``count_as`` is the sum of that column
+    instead of a row count (for merging rows that already carry counts).
     """
-    payload = [c for c in df.columns if c not in keys]
+    payload = [c for c in df.columns if c not in keys and c != sum_of]
     row = F.struct(*[F.col(c) for c in payload])
     named = {n for n, _ in order}
     full_order = list(order) + [
@@ -67,9 +68,10 @@ def latest_per_key(
     ]
     aggs = [F.min_by(row, rank_key(df, full_order)).alias("_row")]
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
+        total = F.sum(sum_of).cast("bigint") if sum_of else F.count(F.lit(1))
+        aggs.append(total.alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns]
+    cols = [F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns if c != sum_of]
     if count_as:
         cols.append(F.col(count_as))
     return out.select(*cols)

@@ -134,9 +134,26 @@ def raw_columns(cols: list[str]) -> list[str]:
     return [f"_raw_{c}" for c in cols]
 
 
+CORRUPT = "_corrupt_record"
+
+
 def conformed(raw: DataFrame, fields: list[Field], carry_raw: bool = False) -> DataFrame:
-    """Typed columns plus ``_errors``; with ``carry_raw`` also ``_raw_<col>``."""
-    return with_cast_errors(raw, fields, keep=raw.columns if carry_raw else None)
+    """Typed columns plus ``_errors``; with ``carry_raw`` also ``_raw_<col>``.
+
+    When the raw frame was landed from text files it has ``_corrupt_record``;
+    a line that could not be parsed is rejected under that name.
+    """
+    staged = with_cast_errors(
+        raw, fields, keep=raw.columns if carry_raw else ([CORRUPT] if CORRUPT in raw.columns else None)
+    )
+    if CORRUPT in raw.columns:
+        col = F.col(f"_raw_{CORRUPT}")
+        staged = staged.withColumn(
+            ERRORS, F.when(col.isNotNull(), F.array_append(F.col(ERRORS), F.lit(CORRUPT))).otherwise(F.col(ERRORS))
+        )
+        if not carry_raw:
+            staged = staged.drop(f"_raw_{CORRUPT}")
+    return staged
 
 
 def accepted(df: DataFrame) -> DataFrame:
@@ -202,6 +219,16 @@ class Bureau:
     def from_feeds(cls, feeds: Feeds, carry_raw: bool = False) -> "Bureau":
         return cls(feeds.subjects_raw, feeds.contracts_raw, feeds.payments_raw, carry_raw)
 
+    @classmethod
+    def from_bronze(cls, subjects: DataFrame, contracts: DataFrame, payments: DataFrame) -> "Bureau":
+        """A model whose bronze frames are given (e.g. read back from the
+        bronze tables), so silver steps do not recompute raw to bronze."""
+        b = cls()
+        for name, df in (("subjects_bronze", subjects), ("contracts_bronze", contracts),
+                         ("payments_bronze", payments)):
+            b.__dict__[name] = df
+        return b
+
     # ---------------------------------------------------------------- subjects
     @cached_property
     def subjects_staged(self) -> DataFrame:
@@ -223,6 +250,12 @@ class Bureau:
     def valid_subject_keys(self) -> DataFrame:
         return self.subjects_valid.select("doc_key")
 
+    @cached_property
+    def subjects_superseded(self) -> DataFrame:
+        """Valid subject records that are not the current one of their key."""
+        _, superseded = split_latest(self.subjects_valid.select(*SUBJECT_COLUMNS), ["doc_key"], SUBJECT_ORDER)
+        return superseded
+
     @cached_property
     def subjects_current(self) -> DataFrame:
         """silver.subjects: the newest valid record per doc_key, with n_records."""
@@ -287,6 +320,11 @@ class Bureau:
             self.payments_valid, self.contracts_bronze.select("contract_key"), ["contract_key"], "linked"
         )
 
+    @staticmethod
+    def link_payments(payments: DataFrame, contract_keys: DataFrame) -> DataFrame:
+        """Payment rows with ``linked``: their contract_key is a known contract."""
+        return flag_matches(payments, contract_keys.select("contract_key"), ["contract_key"], "linked")
+
     @cached_property
     def payments_known(self) -> DataFrame:
         return self.payments_linked.filter(F.col("linked")).drop("linked")

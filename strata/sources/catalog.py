@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from strata.sources.workspace import scratch_dir
+from strata.sources.workspace import cut_lineage, scratch_dir
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -178,6 +178,20 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt
     writer.saveAsTable(name)
 
 
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Overwrite only the partitions present in ``rows`` (dynamic partition
+    overwrite); files of every other partition stay untouched."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        staged = cut_lineage(rows.select(*spark.table(table).columns))
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(table)
+
+
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan a catalog table by its layer-qualified name (case-insensitive).
 
