@@ -16,7 +16,7 @@ from strata.operators.lineage import reconcile, trace_rows
 from strata.operators.quality import column_profile as _column_profile
 from strata.operators.quality import missing_share_by, quality_report
 from strata.operators.sampling import stratified_sample
-from strata.plans.bureau import PAYMENT_COLUMNS, Bureau, Feeds
+from strata.plans.bureau import BUREAU_SQL, PAYMENT_COLUMNS, Bureau, Feeds
 from strata.plans.gold import payment_performance
 from strata.sources.catalog import Lakehouse, overwrite_table
 
@@ -120,3 +120,34 @@ def stratified_review_sample(
     """A repeatable random sample of raw installment reports per provider, for
     manual review: min(r, max(minimum, round(fraction x r))) rows each."""
     return stratified_sample(Feeds(spark, tables_dir).payments_raw, ["provider_id"], fraction, minimum, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PROVIDER_SCORECARD_SQL = BUREAU_SQL + """
+, raw_n AS (SELECT provider_id, COUNT(*) AS n FROM payments GROUP BY ALL),
+cast_n AS (SELECT provider_id, COUNT(*) AS n FROM p_staged WHERE len(cast_errors) > 0 GROUP BY ALL),
+rule_n AS (SELECT provider_id, COUNT(*) AS n FROM p_checked WHERE len(failed_rules) > 0 GROUP BY ALL),
+orphan_n AS (SELECT provider_id, COUNT(*) AS n FROM p_linked WHERE NOT linked GROUP BY ALL),
+linked_n AS (SELECT provider_id, COUNT(*) AS n FROM p_linked WHERE linked GROUP BY ALL),
+kept_n AS (SELECT provider_id, COUNT(*) AS n FROM p_current GROUP BY ALL)
+SELECT r.provider_id, r.n AS rows, COALESCE(c.n, 0) AS cast_rejects, COALESCE(u.n, 0) AS rule_rejects,
+       COALESCE(o.n, 0) AS orphans, COALESCE(l.n, 0) - COALESCE(k.n, 0) AS superseded, COALESCE(k.n, 0) AS kept,
+       (r.n - COALESCE(k.n, 0)) / r.n AS loss_share
+FROM raw_n r LEFT JOIN cast_n c USING (provider_id) LEFT JOIN rule_n u USING (provider_id)
+LEFT JOIN orphan_n o USING (provider_id) LEFT JOIN linked_n l USING (provider_id) LEFT JOIN kept_n k USING (provider_id)
+"""
+
+NULL_RATE_BY_DELIVERY_SQL = """
+WITH f AS (
+  SELECT delivery_id, provider_id, 'email' AS field, email AS v FROM subject_records
+  UNION ALL SELECT delivery_id, provider_id, 'phone', phone FROM subject_records
+  UNION ALL SELECT delivery_id, provider_id, 'city', city FROM subject_records
+  UNION ALL SELECT delivery_id, provider_id, 'birth_date', birth_date FROM subject_records
+  UNION ALL SELECT delivery_id, provider_id, 'monthly_income', monthly_income FROM subject_records
+)
+SELECT delivery_id, field, MIN(provider_id) AS provider_id, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE v IS NULL OR TRIM(v) = '') AS missing,
+       COUNT(*) FILTER (WHERE v IS NULL OR TRIM(v) = '') / COUNT(*) AS missing_share
+FROM f GROUP BY delivery_id, field
+"""

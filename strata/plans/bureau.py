@@ -367,3 +367,163 @@ class Bureau:
             .unionByName(tag(superseded, "superseded"))
             .unionByName(tag(kept, "kept"))
         )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB text of the same conform, validate, link and current-row rules, over
+# the delivered tables registered as views. Queries' reference SQL is built
+# from these common table expressions.
+
+def _iso(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+
+def _dmy(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({c}, '%d/%m/%Y') AS DATE) END"
+
+
+def _dec(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({c} AS DECIMAL(18,2)) END"
+
+
+def _int(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+
+def _ts(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _digits(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '[^0-9]', '', 'g'), '')"
+
+
+def _clean(c: str) -> str:
+    return f"NULLIF(TRIM({c}), '')"
+
+
+def _failures(checks: list[tuple[str, str]]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in checks)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+SUBJECTS_TYPED_SQL = f"""
+s_clean AS (
+  SELECT {_clean('doc_number')} AS doc_number, {_clean('subject_kind')} AS subject_kind,
+         {_clean('full_name')} AS full_name, {_clean('birth_date')} AS birth_date,
+         {_clean('email')} AS email, {_clean('phone')} AS phone, {_clean('city')} AS city,
+         {_clean('state')} AS state, {_clean('monthly_income')} AS monthly_income,
+         {_clean('updated_at')} AS updated_at, provider_id, delivery_id
+  FROM subject_records
+), s_staged AS (
+  SELECT {_digits('doc_number')} AS doc_key, UPPER(subject_kind) AS subject_kind,
+         regexp_replace(full_name, '\\s+', ' ', 'g') AS full_name,
+         COALESCE({_iso('birth_date')}, {_dmy('birth_date')}) AS birth_date,
+         LOWER(email) AS email,
+         CASE WHEN length({_digits('phone')}) IN (12, 13) AND starts_with({_digits('phone')}, '55')
+              THEN substr({_digits('phone')}, 3) ELSE {_digits('phone')} END AS phone,
+         city, UPPER(state) AS state, {_dec('monthly_income')} AS monthly_income,
+         {_ts('updated_at')} AS updated_at, provider_id, delivery_id,
+         {_failures([
+             ('birth_date', f"birth_date IS NOT NULL AND COALESCE({_iso('birth_date')}, {_dmy('birth_date')}) IS NULL"),
+             ('monthly_income', f"monthly_income IS NOT NULL AND {_dec('monthly_income')} IS NULL"),
+             ('updated_at', f"updated_at IS NOT NULL AND {_ts('updated_at')} IS NULL"),
+         ])} AS cast_errors
+  FROM s_clean
+), s_typed AS (
+  SELECT * EXCLUDE (cast_errors) FROM s_staged WHERE len(cast_errors) = 0
+), s_checked AS (
+  SELECT *, {_failures([
+      ('doc_valid', "NOT COALESCE(length(doc_key) IN (11, 14) AND doc_key <> repeat(substr(doc_key, 1, 1), length(doc_key)), false)"),
+      ('kind_matches_doc', "NOT COALESCE((subject_kind = 'PF' AND length(doc_key) = 11) OR (subject_kind = 'PJ' AND length(doc_key) = 14), false)"),
+      ('name_present', "NOT COALESCE(full_name IS NOT NULL, false)"),
+      ('income_not_negative', "NOT COALESCE(monthly_income IS NULL OR monthly_income >= 0, false)"),
+  ])} AS failed_rules
+  FROM s_typed
+), s_valid AS (
+  SELECT * EXCLUDE (failed_rules) FROM s_checked WHERE len(failed_rules) = 0
+), s_current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, COUNT(*) OVER (PARTITION BY doc_key) AS n_records,
+           ROW_NUMBER() OVER (PARTITION BY doc_key ORDER BY updated_at DESC NULLS LAST, delivery_id DESC NULLS LAST,
+             provider_id DESC NULLS LAST, full_name ASC NULLS LAST, subject_kind ASC NULLS LAST,
+             birth_date ASC NULLS LAST, email ASC NULLS LAST, phone ASC NULLS LAST, city ASC NULLS LAST,
+             state ASC NULLS LAST, monthly_income ASC NULLS LAST) AS rn
+    FROM s_valid) WHERE rn = 1
+)"""
+
+CONTRACTS_TYPED_SQL = f"""
+c_clean AS (
+  SELECT {_clean('contract_ref')} AS contract_ref, provider_id, {_clean('doc_number')} AS doc_number,
+         {_clean('product')} AS product, {_clean('opened_on')} AS opened_on,
+         {_clean('credit_limit')} AS credit_limit, {_clean('status')} AS status,
+         {_clean('revision')} AS revision, reported_at, delivery_id
+  FROM contracts
+), c_staged AS (
+  SELECT UPPER(contract_ref) AS contract_key, provider_id, {_digits('doc_number')} AS doc_key,
+         LOWER(product) AS product, {_iso('opened_on')} AS opened_on, {_dec('credit_limit')} AS credit_limit,
+         LOWER(status) AS status, {_int('revision')} AS revision, reported_at, delivery_id,
+         {_failures([
+             ('opened_on', f"opened_on IS NOT NULL AND {_iso('opened_on')} IS NULL"),
+             ('credit_limit', f"credit_limit IS NOT NULL AND {_dec('credit_limit')} IS NULL"),
+             ('revision', f"revision IS NOT NULL AND {_int('revision')} IS NULL"),
+         ])} AS cast_errors
+  FROM c_clean
+), c_typed AS (
+  SELECT * EXCLUDE (cast_errors) FROM c_staged WHERE len(cast_errors) = 0
+), c_current AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY contract_key ORDER BY revision DESC NULLS LAST,
+             reported_at DESC NULLS LAST, delivery_id DESC NULLS LAST, credit_limit DESC NULLS LAST,
+             provider_id ASC NULLS LAST, doc_key ASC NULLS LAST, product ASC NULLS LAST,
+             opened_on ASC NULLS LAST, status ASC NULLS LAST) AS rn
+    FROM c_typed WHERE status IN ('active', 'closed', 'written_off')) WHERE rn = 1
+), c_silver AS (
+  SELECT contract_key, provider_id, doc_key, product, opened_on, credit_limit, status, revision, reported_at,
+         doc_key IS NOT NULL AND doc_key IN (SELECT doc_key FROM s_valid) AS linked
+  FROM c_current
+)"""
+
+PAYMENTS_TYPED_SQL = f"""
+p_clean AS (
+  SELECT {_clean('contract_ref')} AS contract_ref, provider_id, {_clean('installment_no')} AS installment_no,
+         {_clean('due_date')} AS due_date, {_clean('paid_date')} AS paid_date,
+         {_clean('amount_due')} AS amount_due, {_clean('amount_paid')} AS amount_paid, reported_at, delivery_id
+  FROM payments
+), p_staged AS (
+  SELECT UPPER(contract_ref) AS contract_key, provider_id, {_int('installment_no')} AS installment_no,
+         COALESCE({_iso('due_date')}, {_dmy('due_date')}) AS due_date,
+         COALESCE({_iso('paid_date')}, {_dmy('paid_date')}) AS paid_date,
+         {_dec('amount_due')} AS amount_due, {_dec('amount_paid')} AS amount_paid, reported_at, delivery_id,
+         {_failures([
+             ('installment_no', f"installment_no IS NOT NULL AND {_int('installment_no')} IS NULL"),
+             ('due_date', f"due_date IS NOT NULL AND COALESCE({_iso('due_date')}, {_dmy('due_date')}) IS NULL"),
+             ('paid_date', f"paid_date IS NOT NULL AND COALESCE({_iso('paid_date')}, {_dmy('paid_date')}) IS NULL"),
+             ('amount_due', f"amount_due IS NOT NULL AND {_dec('amount_due')} IS NULL"),
+             ('amount_paid', f"amount_paid IS NOT NULL AND {_dec('amount_paid')} IS NULL"),
+         ])} AS cast_errors
+  FROM p_clean
+), p_typed AS (
+  SELECT * EXCLUDE (cast_errors) FROM p_staged WHERE len(cast_errors) = 0
+), p_checked AS (
+  SELECT *, {_failures([
+      ('due_present', "NOT COALESCE(due_date IS NOT NULL, false)"),
+      ('amount_due_positive', "NOT COALESCE(amount_due > 0, false)"),
+      ('paid_not_negative', "NOT COALESCE(amount_paid IS NULL OR amount_paid >= 0, false)"),
+      ('paid_has_date', "NOT COALESCE(amount_paid IS NULL OR amount_paid = 0 OR paid_date IS NOT NULL, false)"),
+  ])} AS failed_rules
+  FROM p_typed
+), p_valid AS (
+  SELECT * EXCLUDE (failed_rules) FROM p_checked WHERE len(failed_rules) = 0
+), p_linked AS (
+  SELECT *, contract_key IS NOT NULL AND contract_key IN (SELECT contract_key FROM c_typed) AS linked FROM p_valid
+), p_current AS (
+  SELECT * EXCLUDE (rn, linked) FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY contract_key, installment_no ORDER BY reported_at DESC NULLS LAST,
+             delivery_id DESC NULLS LAST, (paid_date IS NOT NULL) DESC, amount_paid DESC NULLS LAST,
+             provider_id ASC NULLS LAST, due_date ASC NULLS LAST, paid_date ASC NULLS LAST,
+             amount_due ASC NULLS LAST) AS rn
+    FROM p_linked WHERE linked) WHERE rn = 1
+)"""
+
+BUREAU_SQL = f"WITH {SUBJECTS_TYPED_SQL.strip()},\n{CONTRACTS_TYPED_SQL.strip()},\n{PAYMENTS_TYPED_SQL.strip()}\n"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.model import money_total
-from strata.plans.bureau import Bureau, Feeds
+from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
 
 DATA_END = dt.date(2027, 1, 1)
 BUCKETS = ["current", "1-30", "31-60", "61-90", "90+"]
@@ -185,3 +185,53 @@ def approx_days_late_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DPD_SQL = BUREAU_SQL + """
+, dpd AS (
+  SELECT *, CASE WHEN due_date IS NOT NULL THEN
+              GREATEST(date_diff('day', due_date, COALESCE(paid_date, DATE '2027-01-01')), 0) END AS days_past_due
+  FROM p_current
+), bucketed AS (
+  SELECT *, CASE WHEN days_past_due IS NULL THEN NULL WHEN days_past_due = 0 THEN 'current'
+                 WHEN days_past_due <= 30 THEN '1-30' WHEN days_past_due <= 60 THEN '31-60'
+                 WHEN days_past_due <= 90 THEN '61-90' ELSE '90+' END AS bucket
+  FROM dpd
+)
+"""
+
+INSTALLMENT_DAYS_PAST_DUE_SQL = _DPD_SQL + """
+SELECT contract_key, installment_no, provider_id, due_date, paid_date, CAST(days_past_due AS INTEGER) AS days_past_due,
+       bucket FROM bucketed
+"""
+
+DELINQUENCY_BUCKETS_SQL = _DPD_SQL + """
+SELECT provider_id, CAST(date_trunc('month', due_date) AS DATE) AS due_month, bucket, COUNT(*) AS installments,
+       CAST(SUM(amount_due) AS DOUBLE) AS amount_due_total
+FROM bucketed WHERE bucket IS NOT NULL GROUP BY ALL
+"""
+
+EXPOSURE_ROLLUP_SQL = BUREAU_SQL + """
+SELECT p.kind, c.product,
+       CASE GROUPING(p.kind, c.product) WHEN 3 THEN 2 ELSE GROUPING(p.kind, c.product) END AS grouping_level,
+       COUNT(*) AS contracts, CAST(SUM(c.credit_limit) AS DOUBLE) AS total_limit
+FROM c_silver c JOIN providers p ON c.provider_id = p.provider_id
+WHERE c.status = 'active'
+GROUP BY ROLLUP (p.kind, c.product)
+"""
+
+SHARE_OF_WALLET_SQL = BUREAU_SQL + """
+, per AS (
+  SELECT doc_key, provider_id, SUM(credit_limit) AS lim FROM c_silver
+  WHERE status = 'active' AND doc_key IS NOT NULL AND credit_limit IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY doc_key ORDER BY lim DESC, provider_id ASC) AS rn,
+         SUM(lim) OVER (PARTITION BY doc_key) AS total, COUNT(*) OVER (PARTITION BY doc_key) AS providers
+  FROM per
+)
+SELECT doc_key, providers, CAST(total AS DOUBLE) AS total_limit, provider_id AS top_provider_id,
+       CASE WHEN total <> 0 THEN CAST(lim AS DOUBLE) / CAST(total AS DOUBLE) END AS top_share
+FROM ranked WHERE rn = 1
+"""

@@ -143,3 +143,74 @@ def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
         (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("extra_copies"),
     ).filter(F.col("extra_copies") > 0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DELIVERY_MANIFEST_SQL = """
+WITH m AS (SELECT DISTINCT * FROM deliveries),
+landed AS (
+  SELECT 'subjects' AS feed, delivery_id, COUNT(*) AS n FROM subject_records GROUP BY ALL
+  UNION ALL SELECT 'contracts', delivery_id, COUNT(*) FROM contracts GROUP BY ALL
+  UNION ALL SELECT 'payments', delivery_id, COUNT(*) FROM payments GROUP BY ALL
+  UNION ALL SELECT 'partners', delivery_id, COUNT(*) FROM partner_links GROUP BY ALL
+)
+SELECT m.delivery_id, m.provider_id, m.feed, m.declared_rows, COALESCE(l.n, 0) AS landed_rows,
+       CASE WHEN COALESCE(l.n, 0) = 0 THEN 'missing' WHEN m.declared_rows IS NULL THEN 'unknown'
+            WHEN COALESCE(l.n, 0) < m.declared_rows THEN 'short' WHEN COALESCE(l.n, 0) > m.declared_rows THEN 'excess'
+            ELSE 'ok' END AS status
+FROM m LEFT JOIN landed l ON l.feed = m.feed AND l.delivery_id = m.delivery_id
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM deliveries),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY file_path ORDER BY received_at, delivery_id) AS rn,
+         COUNT(DISTINCT delivery_id) OVER (PARTITION BY file_path) AS n_deliveries,
+         MIN(received_at) OVER (PARTITION BY file_path) AS first_received,
+         MAX(received_at) OVER (PARTITION BY file_path) AS last_received
+  FROM m
+)
+SELECT file_path, provider_id, n_deliveries, first_received, last_received, delivery_id AS kept_delivery_id
+FROM ranked WHERE rn = 1 AND n_deliveries >= 2
+"""
+
+FEED_FRESHNESS_SQL = """
+SELECT d.provider_id, p.provider_code, d.feed, MAX(d.received_at) AS last_received,
+       COUNT(DISTINCT d.delivery_id) AS deliveries,
+       CAST(floor(date_diff('second', MAX(d.received_at), TIMESTAMP '2027-01-01 00:00:00') / 86400) AS INTEGER) AS days_stale
+FROM deliveries d LEFT JOIN providers p ON d.provider_id = p.provider_id
+WHERE d.received_at <= TIMESTAMP '2027-01-01 00:00:00'
+GROUP BY d.provider_id, p.provider_code, d.feed
+"""
+
+LATE_REPORTED_PAYMENTS_SQL = """
+WITH t AS (
+  SELECT provider_id, reported_at,
+         CASE WHEN regexp_full_match(TRIM(due_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(TRIM(due_date), '%Y-%m-%d') AS DATE) END AS due
+  FROM payments
+)
+SELECT provider_id, CAST(date_trunc('month', due) AS DATE) AS due_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE reported_at > CAST(date_trunc('month', due) AS DATE) + INTERVAL 1 MONTH + INTERVAL 30 DAY) AS late_rows,
+       COUNT(*) FILTER (WHERE reported_at > CAST(date_trunc('month', due) AS DATE) + INTERVAL 1 MONTH + INTERVAL 30 DAY) / COUNT(*) AS late_share
+FROM t WHERE due IS NOT NULL GROUP BY ALL
+"""
+
+EXACT_DUPLICATES_SQL = """
+WITH g AS (
+  SELECT 'subject_records' AS table_name, delivery_id, COUNT(*) AS n FROM subject_records GROUP BY ALL
+  UNION ALL SELECT 'contracts', delivery_id, COUNT(*) FROM contracts GROUP BY ALL
+  UNION ALL SELECT 'payments', delivery_id, COUNT(*) FROM payments GROUP BY ALL
+  UNION ALL SELECT 'partner_links', delivery_id, COUNT(*) FROM partner_links GROUP BY ALL
+), d AS (
+  SELECT 'subject_records' AS table_name, delivery_id, COUNT(*) AS n FROM (SELECT DISTINCT * FROM subject_records) GROUP BY ALL
+  UNION ALL SELECT 'contracts', delivery_id, COUNT(*) FROM (SELECT DISTINCT * FROM contracts) GROUP BY ALL
+  UNION ALL SELECT 'payments', delivery_id, COUNT(*) FROM (SELECT DISTINCT * FROM payments) GROUP BY ALL
+  UNION ALL SELECT 'partner_links', delivery_id, COUNT(*) FROM (SELECT DISTINCT * FROM partner_links) GROUP BY ALL
+)
+SELECT g.table_name, g.delivery_id, CAST(g.n AS BIGINT) AS rows, CAST(d.n AS BIGINT) AS distinct_rows,
+       CAST(g.n - d.n AS BIGINT) AS extra_copies
+FROM g JOIN d ON g.table_name = d.table_name AND g.delivery_id IS NOT DISTINCT FROM d.delivery_id
+WHERE g.n > d.n
+"""

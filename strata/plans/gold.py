@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.docs import doc_key
 from strata.functions.mask import mask_doc, mask_email
 from strata.operators.model import entity_profile, money_total
-from strata.plans.bureau import Bureau, Feeds
+from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
 from strata.sources.catalog import Lakehouse, overwrite_table
 
 PROFILE_YEAR = 2026
@@ -210,3 +210,35 @@ def marketing_audience_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         .groupBy("state", band.alias("income_band"))
         .agg(F.count(F.lit(1)).alias("people"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAYMENT_PERFORMANCE_SQL = BUREAU_SQL + """
+SELECT p.provider_id, c.product, CAST(date_trunc('month', p.due_date) AS DATE) AS due_month,
+       COUNT(*) AS installments,
+       COUNT(*) FILTER (WHERE p.paid_date <= p.due_date) AS paid_on_time,
+       COUNT(*) FILTER (WHERE p.paid_date > p.due_date) AS paid_late,
+       COUNT(*) FILTER (WHERE p.paid_date IS NULL) AS unpaid,
+       CAST(SUM(p.amount_due) AS DOUBLE) AS due_total, CAST(SUM(p.amount_paid) AS DOUBLE) AS paid_total
+FROM p_current p LEFT JOIN c_silver c ON p.contract_key = c.contract_key
+GROUP BY ALL
+"""
+
+EXPOSURE_BY_STATE_PRODUCT_SQL = BUREAU_SQL + """
+SELECT s.state, c.product, COUNT(*) AS contracts, COUNT(DISTINCT s.doc_key) AS subjects,
+       CAST(SUM(c.credit_limit) AS DOUBLE) AS total_limit
+FROM c_silver c LEFT JOIN s_current s ON c.doc_key = s.doc_key
+WHERE c.status = 'active'
+GROUP BY ALL
+"""
+
+MARKETING_AUDIENCE_SQL = BUREAU_SQL + """
+SELECT state,
+       CASE WHEN monthly_income IS NULL THEN 'unknown' WHEN monthly_income < 2000 THEN 'under_2000'
+            WHEN monthly_income < 5000 THEN '2000_4999' WHEN monthly_income < 10000 THEN '5000_9999'
+            ELSE '10000_plus' END AS income_band,
+       COUNT(*) AS people
+FROM s_current WHERE subject_kind = 'PF' AND email IS NOT NULL
+GROUP BY ALL
+"""

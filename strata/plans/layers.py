@@ -134,3 +134,35 @@ def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     repeats exactly from run to run (planned as a top-k, not a full sort)."""
     q = Feeds(spark, tables_dir).table("inquiries")
     return preview(q, n, [F.col("inquiry_id").asc(), F.col("received_at").asc()])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LAYER_NAMES_SQL = "SELECT * FROM (VALUES ('raw'), ('bronze'), ('silver'), ('gold')) AS t(namespace)"
+
+BOOTSTRAPPED_LAYERS_SQL = "SELECT * FROM (VALUES ('raw'), ('bronze'), ('silver'), ('gold')) AS t(layer)"
+
+SMOKE_ROWS_SQL = (
+    "SELECT CAST(id AS BIGINT) AS id, nome FROM (VALUES (1, 'Nome_1'), (2, 'Nome_2'), (3, 'Nome_3')) AS t(id, nome)"
+)
+
+OVERWRITTEN_PAYMENTS_SQL = """
+SELECT contract_ref, provider_id, installment_no, reported_at FROM payments WHERE provider_id = 1001
+"""
+
+CONTRACT_STATUS_COLUMNS_SQL = "SELECT status, contract_ref FROM contracts"
+
+PROVIDER_DUE_TOTALS_SQL = """
+SELECT p.provider_id, p.provider_name, COUNT(*) AS n_rows,
+       CAST(SUM(CASE WHEN regexp_full_match(TRIM(y.amount_due), '-?[0-9]+(\\.[0-9]{1,2})?')
+                     THEN TRY_CAST(TRIM(y.amount_due) AS DECIMAL(18,2)) END) AS DOUBLE) AS due_total
+FROM payments y JOIN providers p ON y.provider_id = p.provider_id
+WHERE p.kind = 'bank'
+GROUP BY p.provider_id, p.provider_name
+"""
+
+FIRST_INQUIRIES_SQL = "SELECT * FROM inquiries ORDER BY inquiry_id, received_at LIMIT 20"
+
+PROVIDER_SEED_SQL = "SELECT * FROM providers"
+
+ATTACHED_PAYMENTS_SQL = "SELECT * FROM payments"

@@ -53,9 +53,9 @@ def fuzzy_subject_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = (
         records.select("record_id", F.concat(F.lit("n:"), name_key(F.col("full_name"), F.col("birth_date"))).alias("k"))
         .unionByName(records.select("record_id", F.concat_ws("|", F.lit("e"), "email", "birth_date").alias("k"),
-                                    F.col("email").isNotNull().alias("_ok")).filter("_ok").drop("_ok"))
+                                    (F.col("email").isNotNull() & F.col("birth_date").isNotNull()).alias("_ok")).filter("_ok").drop("_ok"))
         .unionByName(records.select("record_id", F.concat_ws("|", F.lit("p"), "phone", "birth_date").alias("k"),
-                                    F.col("phone").isNotNull().alias("_ok")).filter("_ok").drop("_ok"))
+                                    (F.col("phone").isNotNull() & F.col("birth_date").isNotNull()).alias("_ok")).filter("_ok").drop("_ok"))
         .unionByName(records.select("record_id", F.when(valid_doc, F.concat(F.lit("d:"), F.col("doc_key"))).alias("k")))
         .dropna()
         .distinct()

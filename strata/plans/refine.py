@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.docs import doc_key, doc_kind, doc_valid
 from strata.operators.validate import FAILED, PASSED
 from strata.plans.bureau import (
+    BUREAU_SQL,
     CONTRACT_COLUMNS,
     CONTRACT_FIELDS,
     PAYMENT_COLUMNS,
@@ -182,3 +183,77 @@ def silver_payments_current(spark: SparkSession, tables_dir: str, lake: Lakehous
     staged = current.withColumn("due_month", F.trunc("due_date", "month"))
     overwrite_table(staged, lake.table("silver", "payments"), partition_by=["due_month"])
     return spark.table(lake.table("silver", "payments")).select(*PAYMENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NORMALIZED_DOC_NUMBERS_SQL = """
+WITH v AS (
+  SELECT doc_number AS raw_value FROM subject_records UNION SELECT doc_number FROM contracts
+  UNION SELECT doc_number FROM inquiries UNION SELECT company_doc FROM partner_links
+  UNION SELECT partner_doc FROM partner_links
+), k AS (
+  SELECT raw_value, NULLIF(regexp_replace(raw_value, '[^0-9]', '', 'g'), '') AS doc_key FROM v WHERE raw_value IS NOT NULL
+)
+SELECT raw_value, doc_key,
+       CASE length(doc_key) WHEN 11 THEN 'person' WHEN 14 THEN 'company' END AS doc_kind,
+       COALESCE(length(doc_key) IN (11, 14) AND doc_key <> repeat(substr(doc_key, 1, 1), length(doc_key)), false) AS valid
+FROM k
+"""
+
+CONFORMED_SUBJECTS_SQL = BUREAU_SQL + """
+SELECT doc_key, subject_kind, full_name, birth_date, email, phone, city, state, monthly_income, updated_at,
+       provider_id, delivery_id FROM s_typed
+"""
+
+CONFORMED_CONTRACTS_SQL = BUREAU_SQL + """
+SELECT contract_key, provider_id, doc_key, product, opened_on, credit_limit, status, revision, reported_at,
+       delivery_id FROM c_typed
+"""
+
+CONFORMED_PAYMENTS_SQL = BUREAU_SQL + """
+SELECT contract_key, provider_id, installment_no, due_date, paid_date, amount_due, amount_paid, reported_at,
+       delivery_id FROM p_typed
+"""
+
+SUBJECT_RULE_CHECKS_SQL = BUREAU_SQL + """
+SELECT doc_key, provider_id, delivery_id, updated_at, len(failed_rules) = 0 AS passed, failed_rules FROM s_checked
+"""
+
+PAYMENT_RULE_CHECKS_SQL = BUREAU_SQL + """
+SELECT contract_key, installment_no, reported_at, delivery_id, len(failed_rules) = 0 AS passed, failed_rules
+FROM p_checked
+"""
+
+CONTRACT_SUBJECT_LINKS_SQL = BUREAU_SQL + """
+SELECT contract_key, revision, reported_at, delivery_id, doc_key,
+       doc_key IS NOT NULL AND doc_key IN (SELECT doc_key FROM s_valid) AS linked
+FROM c_typed
+"""
+
+PAYMENT_CONTRACT_LINKS_SQL = BUREAU_SQL + """
+SELECT contract_key, installment_no, reported_at, delivery_id, linked FROM p_linked
+"""
+
+REJECT_REASON_COUNTS_SQL = BUREAU_SQL + """
+, reasons AS (
+  SELECT 'subjects' AS feed, provider_id, unnest(cast_errors) AS reason FROM s_staged
+  UNION ALL SELECT 'contracts', provider_id, unnest(cast_errors) FROM c_staged
+  UNION ALL SELECT 'payments', provider_id, unnest(cast_errors) FROM p_staged
+  UNION ALL SELECT 'subjects', provider_id, unnest(failed_rules) FROM s_checked
+  UNION ALL SELECT 'payments', provider_id, unnest(failed_rules) FROM p_checked
+)
+SELECT feed, provider_id, reason, COUNT(*) AS rows FROM reasons GROUP BY feed, provider_id, reason
+"""
+
+CURRENT_SUBJECTS_SQL = BUREAU_SQL + """
+SELECT doc_key, subject_kind, full_name, birth_date, email, phone, city, state, monthly_income, updated_at,
+       provider_id, delivery_id, n_records FROM s_current
+"""
+
+CURRENT_CONTRACTS_SQL = BUREAU_SQL + "SELECT * FROM c_silver"
+
+CURRENT_PAYMENTS_SQL = BUREAU_SQL + """
+SELECT contract_key, provider_id, installment_no, due_date, paid_date, amount_due, amount_paid, reported_at,
+       delivery_id FROM p_current
+"""
