@@ -26,6 +26,7 @@ from strata.plans.bureau import (
     CONTRACT_RAW,
     PAYMENT_COLUMNS,
     PAYMENT_FIELDS,
+    PAYMENT_ORDER,
     PAYMENT_RAW,
     SUBJECT_COLUMNS,
     SUBJECT_FIELDS,

@@ -66,6 +66,17 @@ def read_delivered(
     return df
 
 
+def raw_schema(schema: StructType) -> StructType:
+    """A feed's declared schema plus the provenance columns."""
+    extra = [
+        StructField("_source", StringType()), StructField("_batch_id", schema["delivery_id"].dataType)
+        if "delivery_id" in schema.fieldNames() else StructField("_batch_id", StringType()),
+        StructField("_source_file", StringType()), StructField("_record_id", StringType()),
+        StructField(CORRUPT, StringType()),
+    ]
+    return StructType(list(schema.fields) + extra)
+
+
 def pending_deliveries(manifest: DataFrame, landed: DataFrame | None) -> DataFrame:
     """Manifest rows still to land: repeated entries once; ids or paths
     already landed skipped; a path listed under several new ids taken once,
@@ -99,6 +110,10 @@ def land_feed(
     root = landing_root.rstrip("/")
     files = todo.select("file_format", "file_path").collect()
     if not files:
+        if landed is None:
+            # No delivery yet: create the empty raw table so later steps can read it.
+            empty = spark.createDataFrame([], raw_schema(schema))
+            append_table(empty, name)
         return 0
     by_format: dict[str, list[str]] = {}
     for fmt, path in files:
