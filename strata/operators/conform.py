@@ -41,18 +41,31 @@ class Field:
 def with_cast_errors(df: DataFrame, fields: list[Field], keep: list[str] | None = None) -> DataFrame:
     """Typed columns plus ``_errors`` (names of failed columns, in field order).
 
-    ``keep`` lists raw columns carried alongside, e.g. to write rejects with
-    their original text. One projection; no shuffle.
+    ``keep`` lists raw columns carried alongside (as ``_raw_<col>``), e.g. to
+    write rejects with their original text. The work is staged in three
+    projections - clean, convert, check - so each cleaned and converted value
+    is computed once and referenced by name afterwards; no shuffle.
     """
+    carried = [F.col(f"`{c}`").alias(f"_raw_{c}") for c in (keep or [])]
+    carried_names = [f"_raw_{c}" for c in (keep or [])]
+    cleaned = df.select(
+        *[f.cleaned().alias(f"_c{i}") for i, f in enumerate(fields)], *carried
+    )
+    typed = cleaned.select(
+        *[
+            (f.convert(F.col(f"_c{i}")) if f.convert is not None else F.col(f"_c{i}")).alias(f.name)
+            for i, f in enumerate(fields)
+        ],
+        *[F.col(f"_c{i}") for i, f in enumerate(fields) if f.checked],
+        *carried_names,
+    )
     checks = [
-        F.when(f.cleaned().isNotNull() & f.value().isNull(), F.lit(f.name))
-        for f in fields
+        F.when(F.col(f"_c{i}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
+        for i, f in enumerate(fields)
         if f.checked
     ]
     errors = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
-    cols = [f.value().alias(f.name) for f in fields]
-    carried = [F.col(c).alias(f"_raw_{c}") for c in (keep or [])]
-    return df.select(*cols, *carried, errors.alias(ERRORS))
+    return typed.select(*[f.name for f in fields], *carried_names, errors.alias(ERRORS))
 
 
 def conform(df: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
