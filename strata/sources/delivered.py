@@ -28,6 +28,9 @@ from strata.sources.catalog import Lakehouse, append_table
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# CSV reading: an unquoted empty field is NULL, a quoted "" stays an empty
+# string (the NULL marker is a control character no delivered field holds).
+CSV_OPTIONS = {"header": "true", "multiLine": "false", "nullValue": "\u0001"}
 PROVENANCE = ["_source", "_batch_id", "_source_file", "_record_id", CORRUPT]
 
 
@@ -57,7 +60,7 @@ def read_delivered(
             .option("timestampNTZFormat", TIMESTAMP_TEXT)
         )
         if fmt == "csv":
-            reader = reader.option("header", "true").option("multiLine", "false")
+            reader = reader.options(**CSV_OPTIONS)
     else:
         reader = reader.schema(schema)
     df = reader.load(paths).withColumn("_path", F.col("_metadata.file_path"))
