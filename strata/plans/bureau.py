@@ -30,6 +30,7 @@ from strata.operators.conform import ERRORS, Field, with_cast_errors
 from strata.operators.latest import latest_per_key, split_latest
 from strata.operators.references import flag_matches
 from strata.operators.validate import FAILED, PASSED, apply_rules
+from strata.sources.workspace import cut_lineage
 
 BOTH_DATES = ("yyyy-MM-dd", "dd/MM/yyyy")
 VALID_STATUSES = ("active", "closed", "written_off")
@@ -353,6 +354,9 @@ class Bureau:
         if not self.carry_raw:
             raise ValueError("payment_outcomes needs carry_raw=True")
         raw = [f"_raw_{c}" for c in self.payments_raw.columns]
+        # Five outcome branches read the conformed rows: materialize them once
+        # in the shared checkpoint folder instead of re-parsing raw five times.
+        self.__dict__["payments_staged"] = cut_lineage(self.payments_staged)
 
         def tag(df: DataFrame, outcome: str) -> DataFrame:
             return df.select(*[F.col(r).alias(r[5:]) for r in raw], F.lit(outcome).alias("outcome"))
