@@ -235,3 +235,36 @@ SELECT doc_key, providers, CAST(total AS DOUBLE) AS total_limit, provider_id AS
        CASE WHEN total <> 0 THEN CAST(lim AS DOUBLE) / CAST(total AS DOUBLE) END AS top_share
 FROM ranked WHERE rn = 1
 """
+
+ROLL_RATES_SQL = _DPD_SQL + """
+, st AS (
+  SELECT contract_key, CAST(date_trunc('month', due_date) AS DATE) AS month,
+         MAX(list_position(['current', '1-30', '31-60', '61-90', '90+'], bucket)) AS state
+  FROM bucketed WHERE bucket IS NOT NULL GROUP BY ALL
+), tr AS (
+  SELECT a.state AS f, b.state AS t, COUNT(*) AS transitions
+  FROM st a JOIN st b ON a.contract_key = b.contract_key AND b.month = a.month + INTERVAL 1 MONTH
+  WHERE a.month BETWEEN DATE '2025-01-01' AND DATE '2026-11-01'
+  GROUP BY ALL
+)
+SELECT ['current', '1-30', '31-60', '61-90', '90+'][f] AS from_bucket, ['current', '1-30', '31-60', '61-90', '90+'][t] AS to_bucket,
+       transitions, transitions / SUM(transitions) OVER (PARTITION BY f) AS share
+FROM tr
+"""
+
+VINTAGE_CURVES_SQL = _DPD_SQL + """
+, c AS (
+  SELECT contract_key, CAST(date_trunc('month', opened_on) AS DATE) AS vintage FROM c_silver
+  WHERE year(opened_on) IN (2025, 2026)
+), d AS (
+  SELECT contract_key, MIN(CAST(date_trunc('month', due_date) AS DATE)) AS default_month
+  FROM bucketed WHERE days_past_due > 90 GROUP BY ALL
+), cohort AS (SELECT c.vintage, d.default_month FROM c LEFT JOIN d USING (contract_key)),
+k AS (SELECT range AS k FROM range(1, 40))
+SELECT vintage, CAST(k AS INTEGER) AS months_on_book, COUNT(*) AS contracts,
+       COUNT(*) FILTER (WHERE default_month <= vintage + to_months(CAST(k AS INTEGER))) AS defaulted,
+       COUNT(*) FILTER (WHERE default_month <= vintage + to_months(CAST(k AS INTEGER))) / COUNT(*) AS default_rate
+FROM cohort CROSS JOIN k
+WHERE vintage + to_months(CAST(k AS INTEGER)) <= DATE '2026-12-01'
+GROUP BY ALL
+"""

@@ -242,3 +242,61 @@ SELECT state,
 FROM s_current WHERE subject_kind = 'PF' AND email IS NOT NULL
 GROUP BY ALL
 """
+
+_INQUIRY_KEYS_SQL = """
+, q AS (SELECT DISTINCT inquiry_id, NULLIF(regexp_replace(doc_number, '[^0-9]', '', 'g'), '') AS doc_key, asked_at FROM inquiries)
+"""
+
+SUBJECT_PROFILE_SQL = BUREAU_SQL + _INQUIRY_KEYS_SQL + """
+, cs AS (
+  SELECT doc_key, COUNT(*) AS contracts, COUNT(*) FILTER (WHERE status = 'active') AS active_contracts,
+         COUNT(DISTINCT provider_id) AS providers,
+         CAST(SUM(credit_limit) FILTER (WHERE status = 'active') AS DOUBLE) AS total_limit
+  FROM c_silver GROUP BY ALL
+), ps AS (
+  SELECT c.doc_key, COUNT(*) AS installments,
+         COUNT(*) FILTER (WHERE p.paid_date IS NULL OR p.paid_date > p.due_date) AS late_installments,
+         MAX(date_diff('day', p.due_date, p.paid_date)) AS max_days_late
+  FROM p_current p JOIN c_silver c ON p.contract_key = c.contract_key GROUP BY ALL
+), qs AS (
+  SELECT doc_key, COUNT(DISTINCT inquiry_id) AS inquiries_2026 FROM q
+  WHERE year(asked_at) = 2026 AND doc_key IS NOT NULL GROUP BY ALL
+)
+SELECT s.doc_key, s.subject_kind, s.state, COALESCE(cs.contracts, 0) AS contracts,
+       COALESCE(cs.active_contracts, 0) AS active_contracts, COALESCE(cs.providers, 0) AS providers, cs.total_limit,
+       COALESCE(ps.installments, 0) AS installments, COALESCE(ps.late_installments, 0) AS late_installments,
+       CAST(ps.max_days_late AS INTEGER) AS max_days_late, COALESCE(qs.inquiries_2026, 0) AS inquiries_2026
+FROM s_current s LEFT JOIN cs USING (doc_key) LEFT JOIN ps USING (doc_key) LEFT JOIN qs USING (doc_key)
+"""
+
+MASKED_PROFILE_SQL = SUBJECT_PROFILE_SQL.replace(
+    "SELECT s.doc_key, s.subject_kind, s.state,",
+    "SELECT s.doc_key, s.email, s.subject_kind, s.state,",
+)
+MASKED_PROFILE_SQL = f"""
+SELECT CASE WHEN length(doc_key) > 5 THEN substr(doc_key, 1, 3) || repeat('*', length(doc_key) - 5) || substr(doc_key, -2)
+            ELSE doc_key END AS masked_doc,
+       CASE WHEN email IS NOT NULL THEN substr(email, 1, 1) || '***@' || substr(email, strpos(email, '@') + 1) END AS masked_email,
+       state, contracts, active_contracts, total_limit, late_installments
+FROM ({MASKED_PROFILE_SQL})
+"""
+
+COMPANY_PROFILE_SQL = BUREAU_SQL + """
+, links AS (SELECT DISTINCT * FROM partner_links WHERE valid_to IS NULL OR valid_to > DATE '2026-12-31'),
+pl AS (
+  SELECT company_doc AS doc_key, COUNT(DISTINCT partner_doc) AS partners,
+         COUNT(DISTINCT partner_doc) FILTER (WHERE length(partner_doc) = 11) AS person_partners,
+         COUNT(DISTINCT partner_doc) FILTER (WHERE length(partner_doc) = 14) AS company_partners
+  FROM links GROUP BY ALL
+), sh AS (
+  SELECT company_doc AS doc_key, CAST(SUM(share_pct) AS DOUBLE) AS share_total FROM links WHERE role = 'shareholder' GROUP BY ALL
+), cs AS (
+  SELECT doc_key, COUNT(*) AS contracts, CAST(SUM(credit_limit) FILTER (WHERE status = 'active') AS DOUBLE) AS total_limit
+  FROM c_silver GROUP BY ALL
+)
+SELECT s.doc_key, s.full_name, COALESCE(pl.partners, 0) AS partners, COALESCE(pl.person_partners, 0) AS person_partners,
+       COALESCE(pl.company_partners, 0) AS company_partners, sh.share_total, COALESCE(cs.contracts, 0) AS contracts,
+       cs.total_limit
+FROM s_current s LEFT JOIN pl USING (doc_key) LEFT JOIN sh USING (doc_key) LEFT JOIN cs USING (doc_key)
+WHERE s.subject_kind = 'PJ'
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.graph import connected_components, path_products, strongly_connected_components
-from strata.plans.bureau import Bureau, Feeds
+from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
 from strata.plans.gold import current_links
 from strata.sources.catalog import Lakehouse, overwrite_table
 
@@ -136,3 +136,29 @@ def provider_overlap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "provider_a", "provider_b", "shared", "a_subjects", "b_subjects",
         (F.col("shared") / (F.col("a_subjects") + F.col("b_subjects") - F.col("shared"))).alias("jaccard"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PROVIDER_OVERLAP_SQL = BUREAU_SQL + """
+, sent AS (SELECT DISTINCT provider_id, doc_key FROM s_valid),
+sizes AS (SELECT provider_id, COUNT(*) AS n FROM sent GROUP BY ALL),
+pairs AS (
+  SELECT a.provider_id AS provider_a, b.provider_id AS provider_b, COUNT(*) AS shared
+  FROM sent a JOIN sent b ON a.doc_key = b.doc_key AND a.provider_id < b.provider_id GROUP BY ALL
+)
+SELECT provider_a, provider_b, shared, sa.n AS a_subjects, sb.n AS b_subjects,
+       shared / (sa.n + sb.n - shared) AS jaccard
+FROM pairs JOIN sizes sa ON sa.provider_id = provider_a JOIN sizes sb ON sb.provider_id = provider_b
+"""
+
+CORPORATE_GROUPS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT partner_doc AS a, company_doc AS b FROM partner_links
+  WHERE (valid_to IS NULL OR valid_to > DATE '2026-12-31') AND length(company_doc) = 14 AND length(partner_doc) = 14
+), e AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (
+  SELECT a, a FROM e UNION SELECT r.node, e.b FROM reach r JOIN e ON e.a = r.other
+), g AS (SELECT node, MIN(other) AS group_id FROM reach GROUP BY node)
+SELECT node AS company_doc, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""
