@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.docs import doc_key
 from strata.operators.latest import latest_per_key
 from strata.operators.ordering import with_positions
-from strata.plans.bureau import PAYMENT_ORDER, VALID_STATUSES, Bureau, Feeds
+from strata.plans.bureau import BUREAU_SQL, PAYMENT_ORDER, VALID_STATUSES, Bureau, Feeds
 from strata.sources.catalog import Lakehouse, overwrite_table
 from strata.sources.workspace import scratch_dir
 
@@ -125,18 +127,35 @@ def split_of(doc_number: F.Column) -> F.Column:
     return F.when(F.substring(doc_number, -1, 1).isin(*HOLDOUT_DIGITS), "holdout").otherwise("train")
 
 
-def train_default_model(features: DataFrame) -> PipelineModel:
-    """Fit scaler + logistic regression on the training split only."""
+REG_PARAMS = [0.01, 0.1]
+
+
+def train_default_model(features: DataFrame, seed: int = SEED) -> PipelineModel:
+    """Fit scaler + logistic regression on the training split only.
+
+    The regularization strength is chosen by 3-fold cross-validation (area
+    under the ROC curve) within the training split; the holdout split is
+    never seen while fitting or tuning.
+    """
     data = _model_input(features).withColumn("split", split_of(F.col("doc_number")))
-    train = data.filter(F.col("split") == "train").withColumn("label", F.col("defaulted_12m").cast("double"))
+    train = data.filter(F.col("split") == "train").withColumn("label", F.col("defaulted_12m").cast("double")).cache()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=_inputs(), outputCol="_raw_features"),
             StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+            lr,
         ]
     )
-    return pipeline.fit(train)
+    search = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build(),
+        evaluator=BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC"),
+        numFolds=3,
+        seed=seed,
+        parallelism=2,
+    )
+    return search.fit(train).bestModel
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -185,3 +204,57 @@ def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_default_model(features)
     holdout = score(model, features).filter(F.col("split") == "holdout")
     return decile_table(holdout)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RISK_FEATURES_SQL = BUREAU_SQL + """
+, f AS (
+  SELECT doc_number, reference_date, defaulted_12m, NULLIF(regexp_replace(doc_number, '[^0-9]', '', 'g'), '') AS doc_key
+  FROM default_flags
+), c AS (
+  SELECT * FROM (
+    SELECT f.doc_key, f.reference_date, t.contract_key, t.provider_id, t.status, t.credit_limit,
+           ROW_NUMBER() OVER (PARTITION BY f.doc_key, f.reference_date, t.contract_key
+                              ORDER BY t.revision DESC NULLS LAST, t.reported_at DESC, t.delivery_id DESC,
+                                       t.provider_id, t.status, t.credit_limit) AS rn
+    FROM (SELECT DISTINCT doc_key, reference_date FROM f WHERE doc_key IS NOT NULL) f
+    JOIN c_typed t ON t.doc_key = f.doc_key AND t.reported_at < CAST(f.reference_date AS TIMESTAMP)
+    WHERE t.status IN ('active', 'closed', 'written_off')) WHERE rn = 1
+), cs AS (
+  SELECT doc_key, reference_date, COUNT(*) AS contracts, COUNT(*) FILTER (WHERE status = 'active') AS active_contracts,
+         COUNT(DISTINCT provider_id) AS providers,
+         CAST(SUM(credit_limit) FILTER (WHERE status = 'active') AS DOUBLE) AS total_limit
+  FROM c GROUP BY ALL
+), p AS (
+  SELECT * FROM (
+    SELECT c.doc_key, c.reference_date, v.contract_key, v.installment_no, v.due_date, v.paid_date,
+           ROW_NUMBER() OVER (PARTITION BY c.doc_key, c.reference_date, v.contract_key, v.installment_no
+                              ORDER BY v.reported_at DESC, v.delivery_id DESC, (v.paid_date IS NOT NULL) DESC,
+                                       v.amount_paid DESC NULLS LAST, v.due_date, v.paid_date) AS rn
+    FROM c JOIN p_valid v ON v.contract_key = c.contract_key AND v.reported_at < CAST(c.reference_date AS TIMESTAMP))
+  WHERE rn = 1
+), ps AS (
+  SELECT doc_key, reference_date, COUNT(*) AS installments_12m,
+         COUNT(*) FILTER (WHERE paid_date IS NULL OR paid_date > due_date) AS late_12m,
+         MAX(date_diff('day', due_date, paid_date)) AS max_days_late_12m
+  FROM p WHERE due_date >= reference_date - INTERVAL 12 MONTH AND due_date < reference_date GROUP BY ALL
+), q AS (
+  SELECT f.doc_key, f.reference_date, COUNT(DISTINCT i.inquiry_id) AS inquiries_6m
+  FROM (SELECT DISTINCT doc_key, reference_date FROM f WHERE doc_key IS NOT NULL) f
+  JOIN (SELECT DISTINCT inquiry_id, NULLIF(regexp_replace(doc_number, '[^0-9]', '', 'g'), '') AS doc_key, asked_at
+        FROM inquiries) i
+    ON i.doc_key = f.doc_key AND i.asked_at >= CAST(f.reference_date - INTERVAL 6 MONTH AS TIMESTAMP)
+   AND i.asked_at < CAST(f.reference_date AS TIMESTAMP)
+  GROUP BY ALL
+)
+SELECT f.doc_number, COALESCE(cs.contracts, 0) AS contracts, COALESCE(cs.active_contracts, 0) AS active_contracts,
+       COALESCE(cs.providers, 0) AS providers, cs.total_limit, COALESCE(ps.installments_12m, 0) AS installments_12m,
+       COALESCE(ps.late_12m, 0) AS late_12m,
+       CASE WHEN COALESCE(ps.installments_12m, 0) > 0 THEN ps.late_12m / ps.installments_12m END AS late_share_12m,
+       CAST(ps.max_days_late_12m AS INTEGER) AS max_days_late_12m, COALESCE(q.inquiries_6m, 0) AS inquiries_6m,
+       f.defaulted_12m
+FROM f LEFT JOIN cs ON cs.doc_key = f.doc_key AND cs.reference_date = f.reference_date
+LEFT JOIN ps ON ps.doc_key = f.doc_key AND ps.reference_date = f.reference_date
+LEFT JOIN q ON q.doc_key = f.doc_key AND q.reference_date = f.reference_date
+"""
