@@ -151,3 +151,38 @@ SELECT delivery_id, field, MIN(provider_id) AS provider_id, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE v IS NULL OR TRIM(v) = '') / COUNT(*) AS missing_share
 FROM f GROUP BY delivery_id, field
 """
+
+
+def _column_stats_sql(layer: str, source: str, columns: list[str]) -> str:
+    parts = [
+        f"SELECT '{layer}' AS layer, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"COUNT(DISTINCT {c}) AS distinct_values FROM {source}"
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+LAYER_QUALITY_SQL = BUREAU_SQL + "\n" + "\nUNION ALL\n".join([
+    _column_stats_sql("raw", "payments", ["contract_ref", "provider_id", "installment_no", "due_date", "paid_date",
+                                          "amount_due", "amount_paid", "reported_at", "delivery_id"]),
+    _column_stats_sql("bronze", "p_typed", PAYMENT_COLUMNS),
+    _column_stats_sql("silver", "p_current", PAYMENT_COLUMNS),
+])
+
+_SUBJECT_TEXT_COLUMNS = ["doc_number", "subject_kind", "full_name", "birth_date", "email", "phone", "city", "state",
+                         "monthly_income", "updated_at"]
+
+SUBJECT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{c}' AS column_name, 'string' AS data_type, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"COUNT(*) FILTER (WHERE TRIM({c}) = '') AS blanks, COUNT(DISTINCT {c}) AS distinct_values, "
+        f"MIN({c}) AS min_value, MAX({c}) AS max_value, CAST(MAX(length({c})) AS INTEGER) AS max_length "
+        f"FROM subject_records"
+        for c in _SUBJECT_TEXT_COLUMNS
+    ]
+    + [
+        f"SELECT '{c}', 'bigint', COUNT(*), COUNT(*) FILTER (WHERE {c} IS NULL), 0, COUNT(DISTINCT {c}), "
+        f"CAST(MIN({c}) AS VARCHAR), CAST(MAX({c}) AS VARCHAR), CAST(NULL AS INTEGER) FROM subject_records"
+        for c in ("provider_id", "delivery_id")
+    ]
+)

@@ -162,3 +162,46 @@ reach(node, other) AS (
 ), g AS (SELECT node, MIN(other) AS group_id FROM reach GROUP BY node)
 SELECT node AS company_doc, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM g
 """
+
+OWNERSHIP_CYCLES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT partner_doc AS a, company_doc AS b FROM partner_links
+  WHERE (valid_to IS NULL OR valid_to > DATE '2026-12-31') AND role = 'shareholder'
+    AND length(company_doc) = 14 AND length(partner_doc) = 14 AND partner_doc <> company_doc
+), reach(x, y) AS (
+  SELECT a, b FROM e UNION SELECT r.x, e.b FROM reach r JOIN e ON e.a = r.y
+), mutual AS (
+  SELECT r1.x, r1.y FROM reach r1 JOIN reach r2 ON r1.x = r2.y AND r1.y = r2.x
+), g AS (
+  SELECT x AS company_doc, LEAST(x, MIN(y)) AS cycle_group FROM mutual GROUP BY x
+)
+SELECT company_doc, cycle_group, COUNT(*) OVER (PARTITION BY cycle_group) AS cycle_size FROM g
+"""
+
+BENEFICIAL_OWNERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT * FROM partner_links WHERE (valid_to IS NULL OR valid_to > DATE '2026-12-31') AND role = 'shareholder'
+), h AS (
+  SELECT partner_doc, company_doc, SUM(COALESCE(share_pct, 0)) / 100.0 AS w FROM links GROUP BY ALL
+), paths(origin, node, w, len, visited) AS (
+  SELECT partner_doc, company_doc, w, 1, [company_doc] FROM h WHERE length(partner_doc) = 11
+  UNION ALL
+  SELECT p.origin, h.company_doc, p.w * h.w, p.len + 1, list_append(p.visited, h.company_doc)
+  FROM paths p JOIN h ON h.partner_doc = p.node AND length(h.partner_doc) <> 11
+  WHERE NOT list_contains(p.visited, h.company_doc)
+)
+SELECT node AS company_doc, origin AS person_doc, SUM(w) AS effective_share, CAST(MIN(len) AS INTEGER) AS shortest_path
+FROM paths GROUP BY ALL HAVING SUM(w) >= 0.25
+"""
+
+RESOLUTION_CLUSTERS_SQL = BUREAU_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """
+, docs AS (SELECT DISTINCT doc_key FROM s_valid),
+ed AS (
+  SELECT DISTINCT doc_key, 'e:' || email AS attr FROM s_valid WHERE email IS NOT NULL
+  UNION SELECT DISTINCT doc_key, 'p:' || phone FROM s_valid WHERE phone IS NOT NULL
+), dd AS (SELECT DISTINCT a.doc_key AS x, b.doc_key AS y FROM ed a JOIN ed b USING (attr)),
+reach(x, y) AS (
+  SELECT doc_key, doc_key FROM docs UNION SELECT r.x, dd.y FROM reach r JOIN dd ON dd.x = r.y
+), c AS (SELECT x AS doc_key, MIN(y) AS cluster_id FROM reach GROUP BY x)
+SELECT doc_key, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
