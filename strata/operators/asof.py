@@ -11,7 +11,9 @@ the item's best-so-far version changes, a delta row carries (new - old) of
 each measure. A running sum of deltas along time per key then equals the
 total over current versions, and events simply read the running sum at their
 own time. Both steps are sorted window scans: no pairs are emitted, and work
-is linear in events plus versions.
+is linear in events plus versions. The running sum is computed per key and
+month and shifted by the totals of earlier months, so a very busy key is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -83,15 +85,27 @@ def point_in_time_totals(
     for n in names:
         for s in ("", "__n"):
             probes = probes.withColumn(f"{n}{s}", F.lit(None).cast(changes.schema[f"{n}{s}"].dataType))
+    measure_cols = [f"{n}{s}" for n in names for s in ("", "__n")]
+    stream = changes.unionByName(probes).withColumn("_bucket", F.trunc(F.col("_ts").cast("date"), "month"))
+    # Running sums per (key, month), shifted by the totals of the key's earlier
+    # months: a key's history is split by month, so no task holds all of it.
+    month_totals = stream.groupBy(key, "_bucket").agg(*[F.sum(c).alias(c) for c in measure_cols])
+    w_months = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = month_totals.select(
+        key, "_bucket", *[F.coalesce(F.sum(c).over(w_months), F.lit(0)).alias(f"_off_{c}") for c in measure_cols]
+    )
     w_key = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, "_bucket")
         .orderBy("_ts", "_kind")
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    running = changes.unionByName(probes).select(
-        "_event", "_kind",
-        *[F.sum(F.col(f"{n}{s}")).over(w_key).alias(f"{n}{s}") for n in names for s in ("", "__n")],
-    ).filter(F.col("_kind") == 1)
+    running = (
+        stream.select(key, "_bucket", "_event", "_kind",
+                      *[F.sum(F.col(c)).over(w_key).alias(c) for c in measure_cols])
+        .filter(F.col("_kind") == 1)
+        .join(offsets, [key, "_bucket"], "left")
+        .select("_event", "_kind", *[(F.coalesce(F.col(c), F.lit(0)) + F.col(f"_off_{c}")).alias(c) for c in measure_cols])
+    )
     out = running.select(
         *[F.col(f"_event.{c}").alias(c) for c in events.columns],
         *[F.col(f"{n}{s}") for n in names for s in ("", "__n")],

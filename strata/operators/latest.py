@@ -89,12 +89,14 @@ def window_order(order: Order) -> list[Column]:
 
 
 def split_latest(df: DataFrame, keys: list[str], order: Order) -> tuple[DataFrame, DataFrame]:
-    """(current, superseded): ``row_number`` per key; rank 1 is current.
+    """(current, superseded): one current row per key, and every other row.
 
-    Identical copies get distinct ranks, so exactly one copy is kept.
+    The current rows come from :func:`latest_per_key`; the superseded rows are
+    the input minus one copy of each current row (``exceptAll``, a multiset
+    difference). Both steps are aggregations that Spark combines map-side, so
+    no task ever holds all rows of one key. Identical copies of the current
+    row are superseded, so exactly one copy is kept.
     """
-    w = Window.partitionBy(*keys).orderBy(*window_order(order))
-    ranked = df.withColumn("_rank", F.row_number().over(w))
-    current = ranked.filter(F.col("_rank") == 1).drop("_rank")
-    superseded = ranked.filter(F.col("_rank") > 1).drop("_rank")
+    current = latest_per_key(df, keys, order)
+    superseded = df.exceptAll(current.select(*df.columns))
     return current, superseded
