@@ -58,17 +58,37 @@ def payment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Bureau.from_feeds(Feeds(spark, tables_dir), carry_raw=True).payment_outcomes()
 
 
+def _zero(c: str) -> F.Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
 def provider_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per provider: rows rejected by casts or rules, orphaned, superseded, kept."""
-    o = payment_outcomes(spark, tables_dir)
-    names = {"cast_reject": "cast_rejects", "rule_reject": "rule_rejects", "orphan": "orphans",
-             "superseded": "superseded", "kept": "kept"}
-    counts = [F.count_if(F.col("outcome") == k).alias(names[k]) for k in OUTCOMES]
-    agg = o.groupBy("provider_id").agg(F.count(F.lit(1)).alias("rows"), *counts)
-    return agg.select(
-        "provider_id", "rows",
-        F.col("cast_rejects"), F.col("rule_rejects"), F.col("orphans"), F.col("superseded"), F.col("kept"),
-        ((F.col("rows") - F.col("kept")) / F.col("rows")).alias("loss_share"),
+    """Per provider: rows rejected by casts or rules, orphaned, superseded, kept.
+
+    Only counts are needed, so each outcome is counted where it arises and
+    superseded is derived as linked minus kept (one kept row per key); no
+    outcome rows are materialized.
+    """
+    b = Bureau.from_feeds(Feeds(spark, tables_dir))
+    staged = b.payments_staged.select("provider_id", (F.size("_errors") > 0).alias("_cast"))
+    checked = b.payments_checked.select("provider_id", (~F.col("passed")).alias("_rule"))
+    linked = b.payments_linked.select("provider_id", "linked")
+    kept = b.payments_current.groupBy("provider_id").agg(F.count(F.lit(1)).alias("kept"))
+    counts = (
+        staged.groupBy("provider_id").agg(F.count(F.lit(1)).alias("rows"), F.count_if("_cast").alias("cast_rejects"))
+        .join(checked.groupBy("provider_id").agg(F.count_if("_rule").alias("rule_rejects")), "provider_id", "left")
+        .join(
+            linked.groupBy("provider_id").agg(
+                F.count_if(~F.col("linked")).alias("orphans"), F.count_if("linked").alias("_linked")
+            ),
+            "provider_id", "left",
+        )
+        .join(kept, "provider_id", "left")
+    )
+    return counts.select(
+        "provider_id", "rows", _zero("cast_rejects").alias("cast_rejects"), _zero("rule_rejects").alias("rule_rejects"),
+        _zero("orphans").alias("orphans"), (_zero("_linked") - _zero("kept")).alias("superseded"), _zero("kept").alias("kept"),
+        ((F.col("rows") - _zero("kept")) / F.col("rows")).alias("loss_share"),
     )
 
 
@@ -186,3 +206,45 @@ SUBJECT_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
         for c in ("provider_id", "delivery_id")
     ]
 )
+
+
+IDENTITY_FIELDS = ["subject_kind", "full_name", "birth_date"]
+
+
+def subject_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity attributes that providers report differently for the same
+    document: a data-quality signal for disputes and entity resolution.
+
+    Over valid subject records, each identity field is unpivoted to (doc_key,
+    field, value); one row per doc_key and field with more than one distinct
+    non-null value: distinct_values, and providers (distinct providers that
+    sent the document). Names compare after folding case.
+    """
+    b = Bureau.from_feeds(Feeds(spark, tables_dir))
+    valid = b.subjects_valid.select(
+        "doc_key", "provider_id",
+        F.col("subject_kind").cast("string").alias("subject_kind"),
+        F.upper("full_name").alias("full_name"),
+        F.col("birth_date").cast("string").alias("birth_date"),
+    )
+    providers = valid.groupBy("doc_key").agg(F.count_distinct("provider_id").alias("providers"))
+    long = valid.unpivot(["doc_key"], IDENTITY_FIELDS, "field", "value")
+    conflicts = (
+        long.groupBy("doc_key", "field").agg(F.count_distinct("value").alias("distinct_values"))
+        .filter(F.col("distinct_values") > 1)
+    )
+    return conflicts.join(providers, "doc_key").select("doc_key", "field", "distinct_values", "providers")
+
+
+SUBJECT_CONFLICTS_SQL = BUREAU_SQL + """
+, v AS (
+  SELECT doc_key, provider_id, subject_kind, upper(full_name) AS full_name, CAST(birth_date AS VARCHAR) AS birth_date
+  FROM s_valid
+), p AS (SELECT doc_key, COUNT(DISTINCT provider_id) AS providers FROM v GROUP BY ALL),
+l AS (
+  SELECT doc_key, 'subject_kind' AS field, subject_kind AS value FROM v
+  UNION ALL SELECT doc_key, 'full_name', full_name FROM v
+  UNION ALL SELECT doc_key, 'birth_date', birth_date FROM v
+), c AS (SELECT doc_key, field, COUNT(DISTINCT value) AS distinct_values FROM l GROUP BY ALL HAVING COUNT(DISTINCT value) > 1)
+SELECT c.doc_key, c.field, c.distinct_values, p.providers FROM c JOIN p USING (doc_key)
+"""
