@@ -142,7 +142,7 @@ def stratified_review_sample(
     return stratified_sample(Feeds(spark, tables_dir).payments_raw, ["provider_id"], fraction, minimum, seed)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 PROVIDER_SCORECARD_SQL = BUREAU_SQL + """
 , raw_n AS (SELECT provider_id, COUNT(*) AS n FROM payments GROUP BY ALL),

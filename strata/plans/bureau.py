@@ -373,10 +373,10 @@ class Bureau:
         )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 # DuckDB text of the same conform, validate, link and current-row rules, over
-# the delivered tables registered as views. Queries' reference SQL is built
-# from these common table expressions.
+# the delivered tables registered as views. Each job's equivalent SQL, which
+# tests compare with the job's result, is built from these expressions.
 
 def _iso(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"

@@ -187,7 +187,7 @@ def approx_days_late_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 _DPD_SQL = BUREAU_SQL + """
 , dpd AS (

@@ -145,7 +145,7 @@ def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("extra_copies") > 0)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 DELIVERY_MANIFEST_SQL = """
 WITH m AS (SELECT DISTINCT * FROM deliveries),

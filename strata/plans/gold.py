@@ -212,7 +212,7 @@ def marketing_audience_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 PAYMENT_PERFORMANCE_SQL = BUREAU_SQL + """
 SELECT p.provider_id, c.product, CAST(date_trunc('month', p.due_date) AS DATE) AS due_month,

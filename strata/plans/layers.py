@@ -136,7 +136,7 @@ def ordered_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     return preview(q, n, [F.col("inquiry_id").asc(), F.col("received_at").asc()])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 LAYER_NAMES_SQL = "SELECT * FROM (VALUES ('raw'), ('bronze'), ('silver'), ('gold')) AS t(namespace)"
 

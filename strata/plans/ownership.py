@@ -138,7 +138,7 @@ def provider_overlap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 PROVIDER_OVERLAP_SQL = BUREAU_SQL + """
 , sent AS (SELECT DISTINCT provider_id, doc_key FROM s_valid),

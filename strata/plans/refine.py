@@ -185,7 +185,7 @@ def silver_payments_current(spark: SparkSession, tables_dir: str, lake: Lakehous
     return spark.table(lake.table("silver", "payments")).select(*PAYMENT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 NORMALIZED_DOC_NUMBERS_SQL = """
 WITH v AS (

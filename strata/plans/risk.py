@@ -206,7 +206,7 @@ def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decile_table(holdout)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB), checked by tests
 
 RISK_FEATURES_SQL = BUREAU_SQL + """
 , f AS (

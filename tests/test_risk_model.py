@@ -33,5 +33,5 @@ def test_deciles_cover_holdout(spark, sf001):
     assert table[-1]["observed_rate"] > table[0]["observed_rate"]
 
 
-def test_features_match_reference(spark, odd):
+def test_features_match_sql(spark, odd):
     assert diff(risk.subject_risk_features(spark, odd), duck(odd), risk.RISK_FEATURES_SQL) is None
