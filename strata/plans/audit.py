@@ -18,7 +18,7 @@ from strata.operators.quality import missing_share_by, quality_report
 from strata.operators.sampling import stratified_sample
 from strata.plans.bureau import BUREAU_SQL, PAYMENT_COLUMNS, Bureau, Feeds
 from strata.plans.gold import payment_performance
-from strata.sources.catalog import Lakehouse, overwrite_table
+from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
 
 OUTCOMES = ["cast_reject", "rule_reject", "orphan", "superseded", "kept"]
 
@@ -30,8 +30,7 @@ def layer_quality_report(spark: SparkSession, tables_dir: str, lake: Lakehouse |
     report = quality_report(
         [("raw", b.payments_raw), ("bronze", b.payments_bronze.select(*PAYMENT_COLUMNS)), ("silver", b.payments_current)]
     )
-    if lake is None:
-        return report
+    lake = lakehouse_for(spark, lake, "quality")
     name = lake.table("gold", "quality_report")
     overwrite_table(report.withColumn("run_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), name)
     return spark.table(name).drop("run_at")
@@ -97,8 +96,7 @@ def reconcile_record_outcomes(spark: SparkSession, tables_dir: str, lake: Lakeho
     lost and unexpected rows reported (both 0 for a correct run)."""
     raw = Feeds(spark, tables_dir).payments_raw
     out = reconcile(raw, payment_outcomes(spark, tables_dir), OUTCOMES)
-    if lake is None:
-        return out
+    lake = lakehouse_for(spark, lake, "reconcile")
     name = lake.table("gold", "reconciliation")
     overwrite_table(out.withColumn("run_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), name)
     return spark.table(name).drop("run_at")

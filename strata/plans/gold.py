@@ -14,7 +14,8 @@ from strata.functions.docs import doc_key
 from strata.functions.mask import mask_doc, mask_email
 from strata.operators.model import entity_profile, money_total
 from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
-from strata.sources.catalog import Lakehouse, overwrite_table
+from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
+from strata.sources.workspace import scratch_dir
 
 PROFILE_YEAR = 2026
 CURRENT_AFTER = "2026-12-31"
@@ -25,8 +26,9 @@ def bureau(spark: SparkSession, tables_dir: str, carry_raw: bool = False) -> Bur
 
 
 def _publish(df: DataFrame, lake: Lakehouse | None, table: str) -> DataFrame:
-    if lake is None:
-        return df
+    """Overwrite ``gold.<table>`` (in a fresh lakehouse when none is given) and
+    return the table as read back."""
+    lake = lakehouse_for(df.sparkSession, lake, "gold")
     name = lake.table("gold", table)
     overwrite_table(df, name)
     return df.sparkSession.table(name)
@@ -188,8 +190,7 @@ def masked_profile_export(
         mask_email("email").alias("masked_email"),
         "state", "contracts", "active_contracts", "total_limit", "late_installments",
     )
-    if folder is None:
-        return out
+    folder = folder or scratch_dir(spark, "profile-export")
     out.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators.graph import connected_components, path_products, strongly_connected_components
 from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
 from strata.plans.gold import current_links
-from strata.sources.catalog import Lakehouse, overwrite_table
+from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
 
 # Attribute nodes start above every digit-only document key, so they never
 # name a cluster.
@@ -50,10 +50,9 @@ def entity_resolution_clusters(spark: SparkSession, tables_dir: str, lake: Lakeh
         "doc_key", F.coalesce(F.col("component"), F.col("doc_key")).alias("cluster_id")
     )
     out = _component_sizes(labelled, "doc_key", "cluster_id", "cluster_size")
-    if lake is not None:
-        overwrite_table(out, lake.table("silver", "subject_clusters"))
-        return spark.table(lake.table("silver", "subject_clusters"))
-    return out
+    lake = lakehouse_for(spark, lake, "clusters")
+    overwrite_table(out, lake.table("silver", "subject_clusters"))
+    return spark.table(lake.table("silver", "subject_clusters"))
 
 
 def _company_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from strata.plans.bureau import (
     conformed,
     reject_rows,
 )
-from strata.sources.catalog import Lakehouse, overwrite_table
+from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
 
 
 def _bureau(spark: SparkSession, tables_dir: str, carry_raw: bool = False) -> Bureau:
@@ -66,30 +66,39 @@ def normalize_doc_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- conform
 
-def _conform_job(raw: DataFrame, fields, cols, lake, table):
+def _conform_job(raw: DataFrame, fields, cols, lake, table, publish=True):
     staged = conformed(raw, fields, carry_raw=True)
     typed = staged.filter(F.size("_errors") == 0).select(*cols)
-    if lake is not None:
-        overwrite_table(reject_rows(staged, raw.columns), lake.table("bronze", f"{table}_rejects"))
+    if not publish:
+        return typed
+    lake = lakehouse_for(raw.sparkSession, lake, "bronze")
+    overwrite_table(reject_rows(staged, raw.columns), lake.table("bronze", f"{table}_rejects"))
     return _publish(typed, lake, "bronze", table)
 
 
-def conform_subject_records(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Typed, cleaned subject records (bronze); cast failures go to rejects."""
+def conform_subject_records(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
+    """Typed, cleaned subject records, written to bronze; rows whose casts fail
+    go to the rejects table with their original text and failed columns."""
     raw = Feeds(spark, tables_dir).subjects_raw
-    return _conform_job(raw, SUBJECT_FIELDS, SUBJECT_COLUMNS, lake, "subject_records")
+    return _conform_job(raw, SUBJECT_FIELDS, SUBJECT_COLUMNS, lake, "subject_records", publish)
 
 
-def conform_contracts(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def conform_contracts(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
     """Typed, cleaned contract revisions (bronze); cast failures go to rejects."""
     raw = Feeds(spark, tables_dir).contracts_raw
-    return _conform_job(raw, CONTRACT_FIELDS, CONTRACT_COLUMNS, lake, "contracts")
+    return _conform_job(raw, CONTRACT_FIELDS, CONTRACT_COLUMNS, lake, "contracts", publish)
 
 
-def conform_payments(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def conform_payments(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
     """Typed, cleaned installment reports (bronze); cast failures go to rejects."""
     raw = Feeds(spark, tables_dir).payments_raw
-    return _conform_job(raw, PAYMENT_FIELDS, PAYMENT_COLUMNS, lake, "payments")
+    return _conform_job(raw, PAYMENT_FIELDS, PAYMENT_COLUMNS, lake, "payments", publish)
 
 
 # ---------------------------------------------------------------- validate
@@ -112,21 +121,40 @@ def validate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- link
 
-def link_contracts_to_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def link_contracts_to_subjects(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
     """Every conformed contract revision flagged linked when its doc_key names
-    a valid subject; orphans are kept and flagged, never dropped."""
+    a valid subject; orphans are kept and flagged, never dropped, and are also
+    written apart (silver.contracts_orphans)."""
     b = _bureau(spark, tables_dir)
-    return b.contracts_linked.select(
+    out = b.contracts_linked.select(
         "contract_key", "revision", "reported_at", "delivery_id", "doc_key", "linked"
     )
-
-
-def link_payments_to_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid installment report flagged linked when its contract is known."""
+    if not publish:
+        return out
+    lake = lakehouse_for(spark, lake, "link")
+    name = lake.table("silver", "contract_links")
+    overwrite_table(out, name)
+    overwrite_table(spark.table(name).filter(~F.col("linked")), lake.table("silver", "contracts_orphans"))
+    return spark.table(name)
+
+
+def link_payments_to_contracts(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
+    """Every valid installment report flagged linked when its contract is
+    known; orphans are also written apart (silver.payments_orphans)."""
     b = _bureau(spark, tables_dir)
-    return b.payments_linked.select(
-        "contract_key", "installment_no", "reported_at", "delivery_id", "linked"
-    )
+    linked = b.payments_linked
+    out = linked.select("contract_key", "installment_no", "reported_at", "delivery_id", "linked")
+    if not publish:
+        return out
+    lake = lakehouse_for(spark, lake, "link")
+    name = lake.table("silver", "payment_links")
+    overwrite_table(linked, name)
+    overwrite_table(spark.table(name).filter(~F.col("linked")).drop("linked"), lake.table("silver", "payments_orphans"))
+    return spark.table(name).select("contract_key", "installment_no", "reported_at", "delivery_id", "linked")
 
 
 # ---------------------------------------------------------------- rejects
@@ -155,27 +183,46 @@ def reject_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
-def silver_subjects_current(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """One current record per subject document: the newest valid record wins."""
+def silver_subjects_current(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
+    """One current record per subject document: the newest valid record wins.
+    Written to silver.subjects; superseded records go to
+    silver.subjects_superseded."""
     b = _bureau(spark, tables_dir)
+    if not publish:
+        return b.subjects_current
+    lake = lakehouse_for(spark, lake, "silver")
+    overwrite_table(b.subjects_superseded, lake.table("silver", "subjects_superseded"))
     return _publish(b.subjects_current, lake, "silver", "subjects")
 
 
-def silver_contracts_current(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """One current revision per contract, flagged when its subject is known."""
+def silver_contracts_current(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
+    """One current revision per contract, flagged when its subject is known.
+    Written to silver.contracts; superseded revisions go to
+    silver.contracts_superseded."""
     b = _bureau(spark, tables_dir)
-    if lake is not None:
-        _, superseded = b.contract_revisions_split()
-        overwrite_table(superseded, lake.table("silver", "contracts_superseded"))
+    if not publish:
+        return b.contracts_current
+    lake = lakehouse_for(spark, lake, "silver")
+    _, superseded = b.contract_revisions_split()
+    overwrite_table(superseded, lake.table("silver", "contracts_superseded"))
     return _publish(b.contracts_current, lake, "silver", "contracts")
 
 
-def silver_payments_current(spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """One current report per contract installment, from valid, linked reports."""
+def silver_payments_current(
+    spark: SparkSession, tables_dir: str, lake: Lakehouse | None = None, publish: bool = True
+) -> DataFrame:
+    """One current report per contract installment, from valid, linked
+    reports. Written to silver.payments partitioned by due month; superseded
+    and orphan rows go to their own tables."""
     b = _bureau(spark, tables_dir)
     current = b.payments_current
-    if lake is None:
+    if not publish:
         return current
+    lake = lakehouse_for(spark, lake, "silver")
     _, superseded = b.payments_split()
     overwrite_table(superseded.select(*PAYMENT_COLUMNS), lake.table("silver", "payments_superseded"))
     orphans = b.payments_linked.filter(~F.col("linked")).select(*PAYMENT_COLUMNS)

@@ -20,7 +20,7 @@ from strata.functions.docs import doc_key
 from strata.operators.latest import latest_per_key
 from strata.operators.ordering import with_positions
 from strata.plans.bureau import BUREAU_SQL, PAYMENT_ORDER, VALID_STATUSES, Bureau, Feeds
-from strata.sources.catalog import Lakehouse, overwrite_table
+from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
 from strata.sources.workspace import scratch_dir
 
 FEATURES = [
@@ -100,8 +100,7 @@ def subject_risk_features(spark: SparkSession, tables_dir: str, lake: Lakehouse
     """Point-in-time credit features per labelled subject (gold.risk_features)."""
     feeds = Feeds(spark, tables_dir)
     out = risk_features(Bureau.from_feeds(feeds), feeds.table("default_flags"), feeds.table("inquiries"))
-    if lake is None:
-        return out
+    lake = lakehouse_for(spark, lake, "risk")
     overwrite_table(out, lake.table("gold", "risk_features"))
     return spark.table(lake.table("gold", "risk_features"))
 
@@ -177,8 +176,7 @@ def default_risk_model(spark: SparkSession, tables_dir: str, lake: Lakehouse | N
     model = train_default_model(features)
     model.write().save(model_path or scratch_dir(spark, "default-model"))
     scores = score(model, features).select("doc_number", "split", "score")
-    if lake is None:
-        return scores
+    lake = lakehouse_for(spark, lake, "risk")
     overwrite_table(scores, lake.table("gold", "risk_scores"))
     return spark.table(lake.table("gold", "risk_scores"))
 

@@ -124,6 +124,11 @@ def isolated_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
     return lake
 
 
+def lakehouse_for(spark: SparkSession, lake: "Lakehouse | None", label: str) -> Lakehouse:
+    """The given lakehouse, or a fresh isolated one for a job run on its own."""
+    return lake if lake is not None else isolated_lakehouse(spark, label)
+
+
 # ---------------------------------------------------------------- rows and tables
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: Sequence[str]) -> DataFrame:
