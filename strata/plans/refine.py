@@ -26,6 +26,7 @@ from strata.plans.bureau import (
     reject_rows,
 )
 from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
+from strata.sources.workspace import cut_lineage
 
 
 def _bureau(spark: SparkSession, tables_dir: str, carry_raw: bool = False) -> Bureau:
@@ -193,6 +194,7 @@ def silver_subjects_current(
     if not publish:
         return b.subjects_current
     lake = lakehouse_for(spark, lake, "silver")
+    b.__dict__["subjects_valid"] = cut_lineage(b.subjects_valid)
     overwrite_table(b.subjects_superseded, lake.table("silver", "subjects_superseded"))
     return _publish(b.subjects_current, lake, "silver", "subjects")
 
@@ -219,15 +221,23 @@ def silver_payments_current(
     reports. Written to silver.payments partitioned by due month; superseded
     and orphan rows go to their own tables."""
     b = _bureau(spark, tables_dir)
-    current = b.payments_current
     if not publish:
-        return current
+        return b.payments_current
     lake = lakehouse_for(spark, lake, "silver")
+    # Current, superseded and orphan rows all come from the linked reports:
+    # materialize them once instead of re-deriving them from raw per output.
+    b.__dict__["payments_linked"] = cut_lineage(b.payments_linked)
+    current = b.payments_current
     _, superseded = b.payments_split()
     overwrite_table(superseded.select(*PAYMENT_COLUMNS), lake.table("silver", "payments_superseded"))
     orphans = b.payments_linked.filter(~F.col("linked")).select(*PAYMENT_COLUMNS)
     overwrite_table(orphans, lake.table("silver", "payments_orphans"))
-    staged = current.withColumn("due_month", F.trunc("due_date", "month"))
+    # Range-partition on the partition column (then key) so each task writes
+    # one or two months: few, large files, and a busy month still spreads over
+    # several tasks.
+    staged = current.withColumn("due_month", F.trunc("due_date", "month")).repartitionByRange(
+        "due_month", "contract_key"
+    )
     overwrite_table(staged, lake.table("silver", "payments"), partition_by=["due_month"])
     return spark.table(lake.table("silver", "payments")).select(*PAYMENT_COLUMNS)
 

@@ -43,8 +43,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (written to the shared folder), used by iterative jobs
-    so that a lost executor recomputes from the last checkpoint, not from the
-    start, and plans stay small."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize a frame as Parquet in a new folder under the shared
+    checkpoint root and read it back.
+
+    Used between the steps of iterative and multi-output jobs: the plan after
+    this point starts from files on shared storage, so plans stay small, the
+    frame is computed once however many consumers read it, and a lost
+    executor recomputes from here, not from the start. (A reliable RDD
+    checkpoint would compute the frame twice and store Java-serialized rows.)
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "cut")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
