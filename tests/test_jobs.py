@@ -100,3 +100,36 @@ def test_corporate_groups_are_symmetric_components(spark, odd):
     for gid, members in groups.items():
         assert gid == min(members)
         assert all(r["group_size"] == len(groups[r["group_id"]]) for r in out if r["group_id"] == gid)
+
+
+def test_stratified_sample_sizes_per_provider(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/payments.parquet")
+    sample = audit.stratified_review_sample(spark, sf0001)
+    sizes = {r["provider_id"]: r["count"] for r in raw.groupBy("provider_id").count().collect()}
+    got = {r["provider_id"]: r["count"] for r in sample.groupBy("provider_id").count().collect()}
+    want = {p: min(r, max(5, math.floor(0.01 * r + 0.5))) for p, r in sizes.items()}
+    assert got == want
+    assert sample.exceptAll(raw).count() == 0
+    assert sorted(sample.collect()) == sorted(audit.stratified_review_sample(spark, sf0001).collect())
+
+
+def test_erasure_removes_every_matching_row(spark, sf0001):
+    from strata.plans import medallion
+
+    feeds = Feeds(spark, sf0001)
+    key = medallion.subject_with_most_contracts(Bureau.from_feeds(feeds))
+    got = {r["table_name"]: r["rows_removed"] for r in medallion.subject_erasure(spark, sf0001).collect()}
+    def digits(c):
+        return F.regexp_replace(F.col(c), "[^0-9]", "")
+
+    contracts = feeds.table("contracts").filter(digits("doc_number") == key)
+    refs = contracts.select(F.upper(F.trim("contract_ref")).alias("r")).distinct()
+    want = {
+        "subject_records": feeds.table("subject_records").filter(digits("doc_number") == key).count(),
+        "contracts": contracts.count(),
+        "payments": feeds.table("payments").join(refs, F.upper(F.trim("contract_ref")) == F.col("r"), "left_semi").count(),
+        "partner_links": feeds.table("partner_links").filter(
+            (digits("company_doc") == key) | (digits("partner_doc") == key)).count(),
+        "inquiries": feeds.table("inquiries").filter(digits("doc_number") == key).count(),
+    }
+    assert got == want and want["contracts"] > 0
