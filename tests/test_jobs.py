@@ -119,6 +119,7 @@ def test_erasure_removes_every_matching_row(spark, sf0001):
     feeds = Feeds(spark, sf0001)
     key = medallion.subject_with_most_contracts(Bureau.from_feeds(feeds))
     got = {r["table_name"]: r["rows_removed"] for r in medallion.subject_erasure(spark, sf0001).collect()}
+
     def digits(c):
         return F.regexp_replace(F.col(c), "[^0-9]", "")
 
