@@ -67,3 +67,10 @@ def parse_int(c: Column | str) -> Column:
     """Digits only, as INT; NULL when the text is not all digits or too large."""
     c = _col(c)
     return F.when(c.rlike(PLAIN_INT), c.try_cast("int"))
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive ``datetime``, independent of the
+    session time zone (a plain ``lit(datetime)`` is a TIMESTAMP in the
+    session zone)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

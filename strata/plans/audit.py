@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.parse import ntz_literal
 from strata.operators.lineage import reconcile, trace_rows
 from strata.operators.quality import column_profile as _column_profile
 from strata.operators.quality import missing_share_by, quality_report
@@ -32,7 +33,7 @@ def layer_quality_report(spark: SparkSession, tables_dir: str, lake: Lakehouse |
     )
     lake = lakehouse_for(spark, lake, "quality")
     name = lake.table("gold", "quality_report")
-    overwrite_table(report.withColumn("run_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), name)
+    overwrite_table(report.withColumn("run_at", ntz_literal(dt.datetime.now())), name)
     return spark.table(name).drop("run_at")
 
 
@@ -98,7 +99,7 @@ def reconcile_record_outcomes(spark: SparkSession, tables_dir: str, lake: Lakeho
     out = reconcile(raw, payment_outcomes(spark, tables_dir), OUTCOMES)
     lake = lakehouse_for(spark, lake, "reconcile")
     name = lake.table("gold", "reconciliation")
-    overwrite_table(out.withColumn("run_at", F.lit(dt.datetime.now()).cast("timestamp_ntz")), name)
+    overwrite_table(out.withColumn("run_at", ntz_literal(dt.datetime.now())), name)
     return spark.table(name).drop("run_at")
 
 

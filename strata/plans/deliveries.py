@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.parse import parse_date
+from strata.functions.parse import ntz_literal, parse_date
 from strata.plans.bureau import Feeds
 
 # Feed name of the manifest mapped to the table holding its records.
@@ -88,7 +88,7 @@ def provider_feed_freshness(
 ) -> DataFrame:
     """Latest delivery per provider and feed, and its age in whole days at ``as_of``."""
     feeds = Feeds(spark, tables_dir)
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     d = feeds.table("deliveries").filter(F.col("received_at") <= as_of_lit)
     agg = d.groupBy("provider_id", "feed").agg(
         F.max("received_at").alias("last_received"),

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from strata.operators.latest import latest_per_key
 from strata.operators.references import flag_matches
 from strata.operators.validate import FAILED, PASSED
-from strata.functions.parse import parse_date
+from strata.functions.parse import ntz_literal, parse_date
 from strata.plans.bureau import (
     BOTH_DATES,
     CONTRACT_COLUMNS,
@@ -232,7 +232,7 @@ def upsert_subjects_batch(spark: SparkSession, tables_dir: str, cutoff: dt.datet
     lake = isolated_lakehouse(spark, "upsert")
     early_ids = (
         feeds.table("deliveries").dropDuplicates(["delivery_id"])
-        .filter(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")).select("delivery_id")
+        .filter(F.col("received_at") < ntz_literal(cutoff)).select("delivery_id")
     )
     raw = feeds.subjects_raw
     early = raw.join(early_ids, "delivery_id", "left_semi").select(*raw.columns)
