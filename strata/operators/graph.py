@@ -6,10 +6,9 @@ the session's shared checkpoint folder, so plans stay small and a lost
 executor recomputes one round, not the whole history. Rounds stop at a fixed
 point, detected with a count (a number, not data, reaches the driver).
 
-* ``connected_components``: min-label propagation. Labels travel along edges
-  and are combined with ``min`` - an aggregation Spark combines map-side, so a
-  node of huge degree (say one phone shared by a third of all subjects) is
-  reduced on every mapper before the shuffle.
+* ``connected_components``: every node hands its neighbours to the smallest
+  node it knows (large star, then small star), which halves distances, so a
+  long chain takes a logarithmic number of rounds.
 * ``strongly_connected_components``: forward min-colouring, then backward
   reach of each colour's root inside its colour; found components are
   removed and the rest repeats.
@@ -56,26 +55,43 @@ def _propagate_min(edges: DataFrame, labels: DataFrame, label_col: str = "label"
     raise RuntimeError("label propagation did not converge")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, sentinel: str | None = None) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node links its larger neighbours to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node links its smaller neighbours and itself to the smallest of them.
+    Edges lead from the larger to the smaller node."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = edges.join(least, "src").where(F.col("dst") != F.col("least"))
+    return moved.select(F.col("dst").alias("src"), F.col("least").alias("dst")).unionByName(
+        least.select("src", F.col("least").alias("dst"))
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph: (node, component).
 
-    ``component`` is the smallest node id of the component. With ``nodes``
-    (columns node, label), initial labels are given explicitly: helper nodes
-    (e.g. shared attribute values) can start at a ``sentinel`` larger than
-    any real id so that they never name a component.
+    ``component`` is the smallest node id of the component. Nodes may be of any
+    type that can be ordered. Ends when a round leaves the edges as they were; by
+    then each node is linked to the smallest of its component and nothing else.
     """
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    if nodes is None:
-        nodes = (
-            edges.select(F.col("src").alias("node"))
-            .unionByName(edges.select(F.col("dst").alias("node")))
-            .distinct()
-            .withColumn("label", F.col("node"))
-        )
-    labels = _propagate_min(und, nodes)
-    return labels.select("node", F.col("label").alias("component"))
+    larger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
+    state = cut_lineage(edges.select(larger.alias("src"), smaller.alias("dst")).distinct())
+    alone = state.where(F.col("src") == F.col("dst")).select("src")
+    linked, before = state.where(F.col("src") != F.col("dst")), None
+    while True:
+        mark = linked.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if mark == before:
+            break
+        before = mark
+        linked = cut_lineage(_small_star(_large_star(linked).distinct()).distinct())
+    roots = linked.select(F.col("dst").alias("node")).unionByName(alone.select(F.col("src").alias("node"))).distinct()
+    found = linked.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return found.unionByName(roots.join(found, "node", "left_anti").withColumn("component", F.col("node")))
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ feed defects still meet:
 
 The graph is bipartite (records to key values), so a key shared by many
 records adds one edge per record, never one per pair of records; components
-are found with min-label propagation, which Spark combines map-side.
+are found by the graph operator for connected components.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.docs import doc_valid
 from strata.operators.graph import connected_components
 from strata.plans.bureau import SUBJECT_FIELDS, Feeds, conformed
 from strata.sources.workspace import cut_lineage
@@ -29,7 +30,8 @@ from strata.sources.workspace import cut_lineage
 # Accented letters of the feeds' languages and their unaccented forms.
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
-KEY_LABEL = "~"
+#: Sorts after all record ids, so a record names its group.
+KEY_PREFIX = "~"
 
 
 def name_key(name: F.Column, birth: F.Column) -> F.Column:
@@ -49,7 +51,7 @@ def fuzzy_subject_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec_id = F.sha2(F.to_json(F.struct(*[F.col(c) for c in typed.columns])), 256)
     # Materialized once: every key below reads the same conformed records.
     records = cut_lineage(typed.withColumn("record_id", rec_id).dropDuplicates(["record_id"]))
-    valid_doc = F.length("doc_key").isin(11, 14)
+    valid_doc = doc_valid(F.col("doc_key"))
     keys = (
         records.select("record_id", F.concat(F.lit("n:"), name_key(F.col("full_name"), F.col("birth_date"))).alias("k"))
         .unionByName(records.select("record_id", F.concat_ws("|", F.lit("e"), "email", "birth_date").alias("k"),
@@ -60,11 +62,8 @@ def fuzzy_subject_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
         .dropna()
         .distinct()
     )
-    edges = keys.select(F.col("record_id").alias("src"), F.col("k").alias("dst"))
-    nodes = records.select(F.col("record_id").alias("node"), F.col("record_id").alias("label")).unionByName(
-        keys.select(F.col("k").alias("node")).distinct().withColumn("label", F.lit(KEY_LABEL))
-    )
-    groups = connected_components(edges, nodes).withColumnRenamed("node", "record_id")
+    edges = keys.select(F.col("record_id").alias("src"), F.concat(F.lit(KEY_PREFIX), "k").alias("dst"))
+    groups = connected_components(edges).withColumnRenamed("node", "record_id")
     labelled = records.join(groups, "record_id", "left").withColumn(
         "match_group", F.coalesce("component", "record_id")
     )

@@ -14,9 +14,6 @@ from strata.plans.bureau import BUREAU_SQL, Bureau, Feeds
 from strata.plans.gold import current_links
 from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
 
-# Attribute nodes start above every digit-only document key, so they never
-# name a cluster.
-ATTRIBUTE_LABEL = "~"
 UBO_THRESHOLD = 0.25
 
 
@@ -42,10 +39,8 @@ def entity_resolution_clusters(spark: SparkSession, tables_dir: str, lake: Lakeh
         .distinct()
     )
     edges = contact.select(F.col("doc_key").alias("src"), F.col("attr").alias("dst"))
-    nodes = docs.select(F.col("doc_key").alias("node"), F.col("doc_key").alias("label")).unionByName(
-        contact.select(F.col("attr").alias("node")).distinct().withColumn("label", F.lit(ATTRIBUTE_LABEL))
-    )
-    comps = connected_components(edges, nodes)
+    # Contact values sort after document digits, so a document names the cluster.
+    comps = connected_components(edges)
     labelled = docs.join(comps.withColumnRenamed("node", "doc_key"), "doc_key", "left").select(
         "doc_key", F.coalesce(F.col("component"), F.col("doc_key")).alias("cluster_id")
     )
