@@ -8,7 +8,7 @@ Of records with the same payload one stays a response; the others become revisit
 that refer to it.
 
 Archives come as rows of (path, content), as Spark's ``binaryFile`` source reads
-them, and go out as plain WARC files.
+them, and go out as gzipped WARC files.
 
 Defined results: a record without payload has the digest of no bytes. Repeated
 records are kept. A header line whose URL holds spaces is read from its end. An
@@ -18,6 +18,7 @@ empty table of archives gives no records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -136,10 +137,10 @@ def _warc_records(batches):
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Writes records as WARC files. A record ends with two line ends; the writer of
-    text files adds the second."""
+    """Writes records as gzipped WARC files. A record ends with two line ends; the
+    writer of text files adds the second."""
     made = records.mapInArrow(_warc_records, "value binary").select(F.col("value").cast("string"))
-    made.write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    made.write.options(lineSep="\r\n", maxRecordsPerFile=RECORDS_PER_FILE, compression="gzip").text(path)
 
 
 def read_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -162,7 +163,7 @@ def warc_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for fields, block in read_warc(content.as_py()):
+                for fields, block in read_warc(gzip.decompress(content.as_py())):
                     if fields["WARC-Block-Digest"] != f"sha1:{sha1(block)}":
                         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
                     refers_to = fields.get("Refers-To-Source-Key")
