@@ -45,8 +45,6 @@ UPDATES = 3
 SMOOTHING = 2.0
 #: Tokens that are scored at a time.
 BATCH = 1 << 15
-#: Rows of weights that are summed in one group.
-SLICE = 256
 END = np.uint64(0x5BD1E995A5A5A5A5)
 
 
@@ -130,7 +128,7 @@ class Model:
         self.inside = np.log10(self.n / mass[self.group])
         mass[self.rare] = self.rare_tokens
         self.bias = np.log((mass + 0.5) / (mass + 0.5).sum()).astype(np.float32)
-        self.weights = np.zeros((ROWS, self.rare + 1), np.float32)
+        self.weights = np.zeros((self.rare + 1, ROWS), np.float32)  # by class, so that a class's weights stay in cache
 
     def find(self, hashed: np.ndarray) -> np.ndarray:
         """Places of the tokens in the vocabulary; -1 for rare ones."""
@@ -144,13 +142,14 @@ class Model:
         return np.where(place < 0, self.rare, self.group[place]) if len(self.word) else np.full(len(place), self.rare)
 
     def probabilities(self, rows: list[np.ndarray]) -> np.ndarray:
-        """Probability of each class, for tokens with these rows of weights."""
-        score = self.weights[rows[0]] + self.bias
+        """Probability of each class (a row each), for tokens with these rows of weights."""
+        score = np.take(self.weights, rows[0], axis=1)
         for row in rows[1:]:
-            score += self.weights[row]
-        score -= score.max(1, keepdims=True)
+            score += np.take(self.weights, row, axis=1)
+        score += self.bias[:, None]
+        score -= score.max(0)
         np.exp(score, out=score)
-        score /= score.sum(1, keepdims=True)
+        score /= score.sum(0)
         return score
 
 
@@ -165,21 +164,13 @@ def features(hashed: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
     return [(x % size).astype(np.int64) for x in (last, words.mix(skip + np.uint64(1)), pair)]
 
 
-def _sums_by_row(rows: np.ndarray, values: np.ndarray, out: np.ndarray) -> None:
-    """Adds each token's values to its row."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    ordered = rows[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    out[ordered[first]] += np.add.reduceat(values[order], first, axis=0)
-
-
 def _added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of what all tasks found for a slice of the weights."""
+    """The sum of what all tasks found for a class."""
     total = 0
     for batch in batches:
         for x in batch.column("sums"):
             total = total + np.frombuffer(x.as_buffer(), np.float32).astype(np.float64)
-    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["slice", "sums"])
+    yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["group", "sums"])
 
 
 def updated(model: Model, docs: DataFrame) -> Model:
@@ -188,26 +179,25 @@ def updated(model: Model, docs: DataFrame) -> Model:
 
     def compare(batches):
         model = shared.value
-        width = model.weights.shape[1]
-        observed, expected = np.zeros((ROWS, width), np.float32), np.zeros((ROWS, width), np.float32)
+        observed, expected = np.zeros(model.weights.size), np.zeros(model.weights.shape)
         for batch in words.chunks(batches, "text"):
             hashed, first = tokens(batch.column("text"))
             group, rows = model.classes(model.find(hashed)), features(hashed, first)
             for row in rows:
-                observed += np.bincount(row * width + group, minlength=observed.size).reshape(observed.shape)
+                observed += np.bincount(group * ROWS + row, minlength=observed.size)
             for low in range(0, len(hashed), BATCH):
                 part = [row[low : low + BATCH] for row in rows]
-                chances = model.probabilities(part)
-                for row in part:
-                    _sums_by_row(row, chances, expected)
-        both = np.stack([observed, expected], 1).reshape(ROWS // SLICE, -1)
-        yield pa.record_batch([pa.array(np.arange(len(both)), pa.int32()), pa.array([x.tobytes() for x in both], pa.binary())], ["slice", "sums"])
+                for group_sums, chances in zip(expected, model.probabilities(part)):
+                    for row in part:
+                        group_sums += np.bincount(row, chances, ROWS)
+        both = np.stack([observed.reshape(expected.shape), expected], 1).astype(np.float32)
+        yield pa.record_batch([pa.array(np.arange(len(both)), pa.int32()), pa.array([x.tobytes() for x in both], pa.binary())], ["group", "sums"])
 
-    sums = docs.select("text").mapInArrow(compare, "slice int, sums binary").groupBy("slice").applyInArrow(_added, "slice int, sums binary")
+    sums = docs.select("text").mapInArrow(compare, "group int, sums binary").groupBy("group").applyInArrow(_added, "group int, sums binary")
     for row in sums.collect():  # as many rows at any corpus size
-        observed, expected = np.frombuffer(row["sums"], np.float32).reshape(SLICE, 2, -1).transpose(1, 0, 2)
-        step = np.log((observed + SMOOTHING * np.exp(model.bias) * ANCHORS) / (expected + SMOOTHING * np.exp(model.bias) * ANCHORS)) / 3
-        model.weights[row["slice"] * SLICE : (row["slice"] + 1) * SLICE] += step
+        observed, expected = np.frombuffer(row["sums"], np.float32).reshape(2, ROWS)
+        prior = SMOOTHING * ANCHORS * np.exp(model.bias[row["group"]])
+        model.weights[row["group"]] += np.log((observed + prior) / (expected + prior)) / 3
     return model
 
 
@@ -247,7 +237,7 @@ def score(docs: DataFrame, model: Model, rare_counts: DataFrame) -> DataFrame:
             for low in range(0, len(hashed), BATCH):
                 part = slice(low, low + BATCH)
                 chosen = model.probabilities([r[part] for r in rows])
-                chance[part] = chosen[np.arange(len(chosen)), group[part]]
+                chance[part] = chosen[group[part], np.arange(chosen.shape[1])]
             frequent = place >= 0
             base, inside = np.zeros(len(hashed)), np.zeros(len(hashed))
             base[frequent], inside[frequent] = np.log10(model.n[place[frequent]] + 0.5), model.inside[place[frequent]]
