@@ -30,6 +30,8 @@ from strata.llm.fm_index import FMIndex
 from strata.sources.workspace import cut_lineage
 
 PASSAGE = 10
+#: Bytes of text in a shard.
+SHARD_BYTES = 4 << 20
 #: Bytes of benchmark text that are sent to the executors at a time.
 BLOCK_BYTES = 16 << 20
 INDEX_COLUMNS = (
@@ -47,7 +49,7 @@ def _hashed_words(column: pa.Array) -> tuple[np.ndarray, words.Words]:
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(words.chunks(batches, "text")):
+    for number, batch in enumerate(words.chunks(batches, "text", SHARD_BYTES)):
         hashed, found = _hashed_words(batch.column("text"))
         symbols, vocabulary = pd.factorize(hashed)
         # A closing symbol of its own sorts after all words and ends the last suffix.
@@ -68,7 +70,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def index_shards(docs: DataFrame) -> DataFrame:
-    """An FM-index for each few megabytes of (doc_id, text) rows."""
+    """An FM-index for each ``SHARD_BYTES`` of (doc_id, text) rows."""
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(_index, INDEX_COLUMNS)
 
 

@@ -25,6 +25,8 @@ from strata.llm.wavelet import WaveletMatrix
 from strata.sources.workspace import scratch_dir
 
 END_ID = 2
+#: Bytes of text in a shard.
+SHARD_BYTES = 2 << 20
 SHARD_COLUMNS = "task int, before long, doc_ids array<long>, first array<long>, tokens binary"
 
 
@@ -39,7 +41,7 @@ def write_archive(docs: DataFrame, path: str, end_id: int = END_ID, tokenizer: s
 
     def encode(batches):
         words_to_ids, task, before = encoder(shared.value), TaskContext.get().partitionId(), 0
-        for batch in words.chunks(batches, "text"):
+        for batch in words.chunks(batches, "text", SHARD_BYTES):
             ids, first = words_to_ids.encode(*words.utf8(batch.column("text")), end_id)
             yield pa.RecordBatch.from_pydict(
                 {

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from strata.llm import words
 
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 
 LETTER, DIGIT, SIGN, WHOLE = 1, 2, 3, 4
 KIND = np.full(256, SIGN, np.uint8)
