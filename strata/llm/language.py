@@ -18,7 +18,6 @@ are scored alike. Ties go to the language that sorts first.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -141,20 +140,16 @@ class ContextTrees:
         return out
 
 
-@functools.cache
-def _trees(languages: int, counts: bytes) -> ContextTrees:
-    return ContextTrees(languages, np.frombuffer(counts, np.int64).reshape(-1, 3))
-
-
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """Adds ``lang_pred`` and ``score``, the language's share of the evidence
     (0 to 1), to documents that have a column ``text``."""
     languages, counts = model
-    shared = docs.sparkSession.sparkContext.broadcast(counts.tobytes())
+    trees = ContextTrees(len(languages), counts) if languages else None
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def score(batches):
-        trees = _trees(len(languages), shared.value) if languages else None
+        trees = shared.value
         for batch in words.chunks(batches, "text"):
             column = batch.column("text")
             lettered = np.array([x is not None and LETTER.search(x) is not None for x in column.to_pylist()])

@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 from strata.llm import words
 
 CACHED_WORDS = 1_000_000
+#: Words that go to the tokenizer at a time; what it returns takes much more memory.
+ENCODED_WORDS = 2_048
 
 LETTER, DIGIT, SIGN, WHOLE = 1, 2, 3, 4
 KIND = np.full(256, SIGN, np.uint8)
@@ -81,9 +83,12 @@ class WordEncoder:
         return text, words.Words(starts, ends, np.searchsorted(starts, offsets))
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, int(size.sum()))
+        sizes, parts = [], []
+        for low in range(0, len(texts), ENCODED_WORDS):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[low : low + ENCODED_WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            parts.append(np.fromiter(chain.from_iterable(found), np.int32, int(sizes[-1].sum())))
+        size, ids = np.concatenate(sizes), np.concatenate(parts)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size, self.ids = np.concatenate([self.size, size]), np.concatenate([self.ids, ids])
         known = np.concatenate([self.known, keys])
