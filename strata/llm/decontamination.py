@@ -48,6 +48,7 @@ def _hashed_words(column: pa.Array) -> tuple[np.ndarray, words.Words]:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words.free_memory()
     task = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(words.chunks(batches, "text", SHARD_BYTES)):
         hashed, found = _hashed_words(batch.column("text"))

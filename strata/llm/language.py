@@ -52,6 +52,7 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words.free_memory()
     for batch in words.chunks(batches, "text"):
         languages = batch.column("lang").to_pylist()
         for language in sorted(set(languages)):
@@ -149,6 +150,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def score(batches):
+        words.free_memory()
         trees = shared.value
         for batch in words.chunks(batches, "text"):
             column = batch.column("text")

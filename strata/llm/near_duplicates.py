@@ -81,6 +81,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches):
+    words.free_memory()
     for batch in words.chunks(batches, "text"):
         shingles, starts = shingle_sets(batch.column("text"))
         size = np.diff(starts)
@@ -103,6 +104,7 @@ def _describe(batches):
 
 
 def _full_sets(batches):
+    words.free_memory()
     for batch in words.chunks(batches, "text"):
         shingles, starts = shingle_sets(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))

@@ -115,6 +115,7 @@ PLACE = "array<struct<pattern: string, instance: string, kind: string, start: lo
 
 
 def _scan(batches):
+    words.free_memory()
     task, row = TaskContext.get().partitionId() << 40, 0
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     place = pa.struct([("pattern", pa.string()), ("instance", pa.string()), *span])

@@ -10,7 +10,6 @@ it as it is.
 
 from __future__ import annotations
 
-import functools
 import os
 from itertools import chain
 
@@ -124,10 +123,9 @@ class WordEncoder:
         return np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges))
 
 
-@functools.cache
 def encoder(text: str) -> WordEncoder:
-    """One encoder for each tokenizer in a Python process."""
-    return WordEncoder(text)
+    """The encoder that a Python process keeps for a tokenizer."""
+    return words.kept(text, lambda: WordEncoder(text))
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None):

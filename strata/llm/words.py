@@ -8,7 +8,8 @@ makes byte ranges equal to character ranges.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,6 +96,27 @@ def _grown_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+_kept: dict = {}
+
+
+def free_memory() -> None:
+    """Lets go of what earlier tasks kept in this Python process, and returns freed
+    memory to the system where the C library can."""
+    _kept.clear()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def kept(key: str, make: Callable[[], object]) -> object:
+    """A large object for all tasks of a Python process; one at a time, so that a
+    process that turns to another operator has its memory back."""
+    if key not in _kept:
+        free_memory()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all others."""
     h = h ^ (h >> np.uint64(32))
