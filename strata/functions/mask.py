@@ -24,10 +24,11 @@ def mask_doc(c: Column | str, keep_head: int = 3, keep_tail: int = 2) -> Column:
 
 
 def mask_email(c: Column | str) -> Column:
-    """First character of the local part, then '***@', then the domain."""
+    """First character of the local part, then '***@', then the domain; a text
+    without an @ has no domain to show."""
     c = _col(c)
     at = F.instr(c, "@")
     return F.when(
         c.isNotNull(),
-        F.concat(F.substring(c, 1, 1), F.lit("***@"), F.substring(c, at + 1, 10_000)),
+        F.concat(F.substring(c, 1, 1), F.lit("***@"), F.when(at > 0, F.substring(c, at + 1, F.length(c))).otherwise("")),
     )

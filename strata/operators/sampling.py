@@ -25,15 +25,17 @@ def sample_size(rows: Column, fraction: float, minimum: int) -> Column:
 def stratified_sample(df: DataFrame, strata: list[str], fraction: float, minimum: int, seed: int) -> DataFrame:
     """``sample_size`` rows per stratum, chosen at random without replacement."""
     cols = df.columns
-    u = (F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols]).bitwiseAND(F.lit(_MASK)) / F.lit(float(2**63)))
-    scored = df.withColumn("_u", u)
+    # Identical rows are numbered, so that each has a chance of its own.
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop("_copies")
+    u = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols], "_copy").bitwiseAND(F.lit(_MASK)) / F.lit(float(2**63))
+    scored = rows.withColumn("_u", u)
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_r")).withColumn(
         "_k", sample_size(F.col("_r"), fraction, minimum)
     ).withColumn("_t", F.least(F.lit(1.0), (F.col("_k") * 1.5 + 20) / F.col("_r")))
     thinned = scored.join(sizes, strata).filter(F.col("_u") < F.col("_t"))
-    short = thinned.groupBy(*strata).agg(F.count(F.lit(1)).alias("_s")).join(sizes, strata).filter(
-        F.col("_s") < F.col("_k")
-    ).select(*strata)
+    left = thinned.groupBy(*strata).agg(F.count(F.lit(1)).alias("_s"))
+    short = sizes.join(left, strata, "left").filter(F.coalesce("_s", F.lit(0)) < F.col("_k")).select(*strata)
     refill = scored.join(short, strata, "left_semi").join(sizes, strata)
     pool = thinned.join(short, strata, "left_anti").unionByName(refill)
     w = Window.partitionBy(*strata).orderBy("_u")

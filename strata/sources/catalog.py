@@ -17,6 +17,7 @@ from typing import Any, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from strata.sources.workspace import cut_lineage, scratch_dir
@@ -137,7 +138,11 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: Seque
     Meant for seed and lookup tables of known, small size: the rows travel
     from the Python process, so big data should be read from files instead.
     """
-    return spark.createDataFrame([tuple(r) for r in rows], list(columns))
+    rows = [tuple(r) for r in rows]
+    inferred = spark.createDataFrame(rows, list(columns)).schema
+    # Datetimes without a zone stay as they are, whatever the session's time zone.
+    plain = [StructField(f.name, TimestampNTZType() if f.dataType == TimestampType() else f.dataType) for f in inferred]
+    return spark.createDataFrame(rows, StructType(plain))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -226,15 +231,25 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[Any] | None = None) -
     return df.limit(n)
 
 
-def attach_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+def attach_table(
+    spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+    schema: StructType | None = None, partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Register files written by an earlier session as a table, without copying.
 
     Partition folders (``col=value``) are discovered and registered. Attaching
-    a name that already exists fails and changes nothing.
+    a name that already exists fails and changes nothing. Folder names carry no
+    types; to keep those of partition columns, give the schema and the columns.
     """
     if spark.catalog.tableExists(name):
         raise ValueError(f"table {name} already exists")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    if schema is None:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        place = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{parts} LOCATION '{place}'")
     try:
         spark.catalog.recoverPartitions(name)
     except AnalysisException:
