@@ -213,12 +213,13 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_chars``, if there is one, follows the text."""
     found = search_shards(index_shards(docs), benchmark).where(F.size("items") > 0)
     # A document is known by its id and text, so repeated ids do not mix.
-    spans = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "starts", "ends")
-    spans = spans.dropDuplicates(["_id", "_key"]).withColumnsRenamed({"starts": "_starts", "ends": "_ends"})
-    same = F.col("_id").eqNullSafe(F.col("doc_id").cast("long")) & (F.col("_key") == F.xxhash64("text"))
+    spans = found.select("doc_id", "text_key", "starts", "ends").dropDuplicates(["doc_id", "text_key"])
+    same = spans["doc_id"].eqNullSafe(docs["doc_id"].cast("long")) & (spans["text_key"] == F.xxhash64(docs["text"]))
     joined = docs.join(spans, same, "left")
-    clean = joined.where(F.col("_key").isNull()).select(*docs.columns)
-    cut = joined.where(F.col("_key").isNotNull()).withColumn("text", F.pandas_udf(_cleaned, "string")("text", "_starts", "_ends"))
+    columns = {c: docs[c] for c in docs.columns}
+    clean = joined.where(spans["text_key"].isNull()).select(*columns.values())
+    columns["text"] = F.pandas_udf(_cleaned, "string")(docs["text"], spans["starts"], spans["ends"]).alias("text")
+    cut = joined.where(spans["text_key"].isNotNull()).select(*columns.values())
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.unionByName(cut.select(*docs.columns))
+    return clean.unionByName(cut)

@@ -223,9 +223,11 @@ def train(docs: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
 
 def score(docs: DataFrame, model: Model, rare_counts: DataFrame) -> DataFrame:
     """Adds to documents the number of tokens and known ones, and the log10
-    probability of the text by word counts alone and by the model."""
+    probability of the text by word counts alone and by the model. The text itself is
+    left out, and columns that have these names already are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    keep = [c for c in docs.columns if c != "text"]
+    keep = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
+    docs = docs.select(F.struct(*keep).alias("document"), "text")
     made = ["n_tokens", "n_frequent", "n_rare", "frequent_base", "frequent_score", "rare_words", "row"]
 
     def run(batches):
@@ -251,9 +253,9 @@ def score(docs: DataFrame, model: Model, rare_counts: DataFrame) -> DataFrame:
                 pa.array(np.arange(row, row + len(size))),
             ]
             row += len(size)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *values], [*keep, *made])
+            yield pa.RecordBatch.from_arrays([batch.column("document"), *values], ["document", *made])
 
-    schema = docs.select(*keep).schema
+    schema = docs.select("document").schema
     for name, kind in zip(made, ("long", "long", "long", "double", "double", ArrayType(LongType()), "long")):
         schema = schema.add(name, kind)
     scored = cut_lineage(docs.mapInArrow(run, schema))
@@ -266,7 +268,7 @@ def score(docs: DataFrame, model: Model, rare_counts: DataFrame) -> DataFrame:
     all_size = float(np.log10(model.tokens_seen + 0.5 * (model.words_seen + 1)))
     rare_size = float(np.log10(model.rare_tokens + 0.5 * (model.rare_words + 1)))
     return joined.select(
-        *keep, "n_tokens", (F.col("n_frequent") + F.col("n_met")).alias("n_known"),
+        "document.*", "n_tokens", (F.col("n_frequent") + F.col("n_met")).alias("n_known"),
         (F.col("frequent_base") + rare_sum - F.col("n_tokens") * all_size).alias("base_score"),
         (F.col("frequent_score") + rare_sum - F.col("n_rare") * rare_size).alias("score"),
     )

@@ -212,6 +212,8 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of a document with a smaller id."""
+    """The documents without near copies of a document with a smaller id. Of rows with
+    the same id one stays; rows without an id, which links cannot name, all stay."""
     kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    unique = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return unique.unionByName(docs.where("doc_id IS NULL"))

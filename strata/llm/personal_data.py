@@ -207,18 +207,24 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Documents with the kind in brackets in place of personal data; all rows and
     columns stay, and ``n_chars``, if there is one, follows the text."""
 
+    names = docs.columns
+    place = names.index("text")
+
     def mask(batches):
         for batch in batches:
-            texts = _masked(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
+            columns = batch.column("document").flatten()
+            columns[place] = pa.array(_masked(columns[place].to_pylist(), batch.column("spans").to_pylist()), pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     spans = F.concat("known", "added")
-    found = find_personal_data(docs).where(F.size(spans) > 0).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), spans.alias("_spans"))
-    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.xxhash64("text"))
-    joined = docs.join(found.dropDuplicates(["_id", "_key"]), same, "left")
-    clean = joined.where(F.col("_key").isNull()).select(*docs.columns)
-    masked = joined.where(F.col("_key").isNotNull()).select(*docs.columns, "_spans").mapInArrow(mask, docs.schema)
+    found = find_personal_data(docs).where(F.size(spans) > 0).select("doc_id", "text_key", spans.alias("spans"))
+    found = found.dropDuplicates(["doc_id", "text_key"])
+    same = found["doc_id"].eqNullSafe(docs["doc_id"]) & (found["text_key"] == F.xxhash64(docs["text"]))
+    joined = docs.join(found, same, "left")
+    columns = [docs[c] for c in names]
+    clean = joined.where(found["text_key"].isNull()).select(*columns)
+    hit = joined.where(found["text_key"].isNotNull()).select(F.struct(*columns).alias("document"), found["spans"])
+    masked = hit.mapInArrow(mask, docs.schema)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.unionByName(masked)

@@ -193,3 +193,23 @@ def test_quality_counts_and_cascade(docs, texts):
         covered = {k + j for k in range(len(w) - 2) if triples[tuple(w[k : k + 3])] > 1 for j in range(3)}
         assert (rows[i]["n_words"], rows[i]["n_repeat_words"], rows[i]["word_chars"]) == (len(w), len(covered), sum(map(len, w)))
         assert short[i] == (rows[i]["rejected_by"] is None)
+
+
+@pytest.mark.parametrize("change", [
+    language.keep_known_language,
+    near_duplicates.keep_one_of_each,
+    lambda docs: decontamination.remove_benchmark(docs, docs.selectExpr("doc_id AS item_id", "text").where("doc_id = 0")),
+    personal_data.mask_personal_data,
+    lambda docs: language_model.score(docs, *language_model.train(docs)),
+])
+def test_extra_columns_keep_their_values(spark, change):
+    """Columns named like those that the operators make for themselves, a row without
+    an id, and an empty table. The texts are made up for the test."""
+    extra = ["row", "node", "spans", "text_key", "starts", "ends", "known", "rare_words", "frequent_base", "document", "items"]
+    rows = [(i, "write to a@b.com or " + sentence(random.Random(i), 30), "en") for i in (0, 1, 2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", *(f"'{c}' AS {c}" for c in extra))
+    changed = change(docs)
+    found = changed.collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2, None} and len(found) == 4
+    assert all(r[c] == c for r in found for c in extra)
+    assert change(docs.where("false")).count() == 0
