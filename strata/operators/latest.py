@@ -5,8 +5,9 @@ Two forms are offered:
 * ``latest_per_key`` is an aggregation: ``min_by`` over a rank struct. It is
   combined map-side before the shuffle, so a key holding a large share of the
   rows is reduced on every mapper first and never lands whole in one task.
-* ``split_latest`` uses ``row_number`` over a window and returns both the
-  current and the superseded rows, for jobs that must write the losers apart.
+* ``split_latest`` returns both the current and the superseded rows, for jobs
+  that must write the losers apart. The latter are the input less one copy of
+  each current row, again an aggregation.
 
 Orderings are lists of ``(column, "asc"|"desc")``. NULLs always sort last.
 """

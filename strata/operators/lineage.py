@@ -23,20 +23,24 @@ def reconcile(source: DataFrame, outcomes: DataFrame, names: list[str]) -> DataF
 
     ``outcomes`` holds the source's columns plus ``outcome``. Lost rows are
     source rows in no outcome; unexpected rows are outcome rows matching no
-    source row. Both are multiset differences (``exceptAll``), so duplicated
-    or dropped copies are caught too. Every name in ``names`` appears, with 0
-    when empty.
+    source row. Copies are counted, so duplicated or dropped ones are caught
+    too. Every name in ``names`` appears, with 0 when empty. Both inputs are
+    read once: equal rows are grouped and their copies on each side compared.
     """
-    cols = source.columns
-    per = outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-    stacked = outcomes.select(*cols)
-    lost = source.exceptAll(stacked).agg(F.count(F.lit(1)).alias("rows")).withColumn("outcome", F.lit("lost"))
-    unexpected = stacked.exceptAll(source).agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "outcome", F.lit("unexpected")
+    record = F.struct(*[F.col(c) for c in source.columns]).alias("record")
+    both = source.select(record, F.lit(None).cast("string").alias("outcome"), F.lit(1).alias("side")).unionByName(
+        outcomes.select(record, "outcome", F.lit(-1).alias("side"))
     )
-    spark = source.sparkSession
-    wanted = spark.createDataFrame([(n,) for n in names + ["lost", "unexpected"]], "outcome string")
-    counts = per.unionByName(lost.select("outcome", "rows")).unionByName(unexpected.select("outcome", "rows"))
-    return wanted.join(counts, "outcome", "left").select(
-        "outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+    per_record = both.groupBy("record").agg(
+        F.sum("side").alias("balance"), *[F.count_if(F.col("outcome") == n).alias(n) for n in names]
     )
+    totals = per_record.agg(
+        *[F.sum(n).alias(n) for n in names],
+        F.sum(F.greatest("balance", F.lit(0))).alias("lost"),
+        F.sum(F.greatest(-F.col("balance"), F.lit(0))).alias("unexpected"),
+    )
+    counts = F.array(*[
+        F.struct(F.lit(n).alias("outcome"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("rows"))
+        for n in [*names, "lost", "unexpected"]
+    ])
+    return totals.select(F.inline(counts))

@@ -23,6 +23,7 @@ from strata.plans.bureau import (
     BOTH_DATES,
     CONTRACT_COLUMNS,
     CONTRACT_FIELDS,
+    CONTRACT_ORDER,
     CONTRACT_RAW,
     PAYMENT_COLUMNS,
     PAYMENT_FIELDS,
@@ -38,8 +39,8 @@ from strata.plans.bureau import (
     reject_rows,
 )
 from strata.plans.gold import exposure_by_state_product, payment_performance
-from strata.sources.catalog import Lakehouse, isolated_lakehouse, overwrite_table, replace_partitions
-from strata.sources.delivered import CORRUPT, land_feed
+from strata.sources.catalog import Lakehouse, append_table, isolated_lakehouse, overwrite_table, replace_partitions
+from strata.sources.delivered import CORRUPT, land_feed, record_landing
 from strata.sources.workspace import cut_lineage
 
 FEED_TABLES = {"subjects": "subject_records", "contracts": "contracts", "payments": "payments",
@@ -57,11 +58,14 @@ def land_deliveries(
     spark: SparkSession, lake: Lakehouse, manifest: DataFrame, providers: DataFrame,
     landing_root: str, schemas: dict[str, StructType],
 ) -> dict[str, int]:
-    """Land every new delivery of every feed; returns deliveries landed per feed."""
-    return {
+    """Land every new delivery of every feed and record it; returns deliveries
+    landed per feed."""
+    landed = {
         feed: land_feed(spark, lake, feed, FEED_TABLES[feed], schemas[feed], manifest, providers, landing_root)
         for feed in FEED_TABLES
     }
+    record_landing(spark, lake, manifest, FEED_TABLES)
+    return landed
 
 
 def _raw(spark: SparkSession, lake: Lakehouse, table: str, cols: list[str]) -> DataFrame:
@@ -130,7 +134,9 @@ def build_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     silver_payments = spark.table(t("silver", "payments")).select(*PAYMENT_COLUMNS)
     silver_subjects = spark.table(t("silver", "subjects"))
     # gold
-    overwrite_table(payment_performance(silver_payments, silver_contracts), t("gold", "payment_performance"))
+    overwrite_table(
+        payment_performance(silver_payments, silver_contracts), t("gold", "payment_performance"), partition_by=[MONTH]
+    )
     overwrite_table(
         exposure_by_state_product(silver_contracts, silver_subjects), t("gold", "exposure_by_state_product")
     )
@@ -344,11 +350,22 @@ def subject_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental
 
-def _append(df: DataFrame, name: str, partition_by=()) -> None:
-    writer = df.write.format("parquet").mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def _append(spark: SparkSession, df: DataFrame, name: str) -> None:
+    append_table(df.select(*spark.table(name).columns), name)
+
+
+def _upsert_and_keep_losers(
+    spark: SparkSession, table: str, losers: str, rows: DataFrame, current: DataFrame, key: str, order, count_col: str
+) -> None:
+    """Merge valid rows into a current-row table, and append to ``losers`` the stored
+    and new rows that are not the current one of their key afterwards."""
+    columns = spark.table(losers).columns
+    touched = rows.select(key).distinct()
+    candidates = cut_lineage(
+        spark.table(table).join(touched, key, "left_semi").select(*columns).unionByName(rows.select(*columns))
+    )
+    upsert_current(spark, table, current, [key], order, count_col)
+    _append(spark, candidates.exceptAll(spark.table(table).join(touched, key, "left_semi").select(*columns)), losers)
 
 
 def _processed(spark: SparkSession, lake: Lakehouse) -> DataFrame | None:
@@ -367,7 +384,9 @@ def incremental_refresh_layers(spark: SparkSession, lake: Lakehouse) -> int:
     * payments of the new batches, together with earlier orphans, are linked
       to all known contracts; linked rows are merged into the month-partitioned
       silver payments, replacing only the months they touch;
-    * gold payment performance is recomputed for the touched months only.
+    * rejected and superseded rows are appended to their tables;
+    * gold payment performance is recomputed for the touched months only, and the
+      exposure model, which contracts of any age change, from silver.
     """
     t = lake.table
     done = _processed(spark, lake)
@@ -391,22 +410,36 @@ def incremental_refresh_layers(spark: SparkSession, lake: Lakehouse) -> int:
           ("subjects", "contracts", "payments")],
         carry_raw=True,
     )
+    for staged in ("subjects_staged", "contracts_staged", "payments_staged"):
+        b.__dict__[staged] = cut_lineage(getattr(b, staged))  # parsed once for all tables below
     # bronze
     for feed, staged in (("subjects", b.subjects_staged), ("contracts", b.contracts_staged),
                          ("payments", b.payments_staged)):
         keep = cols[feed] + ([CORRUPT] if f"_raw_{CORRUPT}" in staged.columns else [])
-        _append(reject_rows(staged, keep), t("bronze", f"{FEED_TABLES[feed]}_rejects"))
-    _append(b.subjects_bronze.select(*SUBJECT_COLUMNS), t("bronze", "subject_records"))
-    _append(b.contracts_bronze.select(*CONTRACT_COLUMNS), t("bronze", "contracts"))
+        _append(spark, reject_rows(staged, keep), t("bronze", f"{FEED_TABLES[feed]}_rejects"))
+    _append(spark, b.subjects_bronze, t("bronze", "subject_records"))
+    _append(spark, b.contracts_bronze, t("bronze", "contracts"))
+    _append(spark, b.payments_bronze, t("bronze", "payments"))
+    # rule rejects
+    _append(spark, b.subjects_checked.filter(~F.col(PASSED)), t("silver", "subjects_rejects"))
+    valid_status = F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False))
+    _append(spark, b.contracts_bronze.filter(~valid_status), t("silver", "contracts_rejects"))
+    _append(spark, b.payments_checked.filter(~F.col(PASSED)), t("silver", "payments_rejects"))
     # silver subjects
-    upsert_current(spark, t("silver", "subjects"), b.subjects_current, ["doc_key"], SUBJECT_ORDER, "n_records")
+    _upsert_and_keep_losers(
+        spark, t("silver", "subjects"), t("silver", "subjects_superseded"), b.subjects_valid, b.subjects_current,
+        "doc_key", SUBJECT_ORDER, "n_records",
+    )
     # silver contracts: merged rows kept with their delivery id, link flag re-derived
     state = t("silver", "contracts_state")
     new_contracts = latest_per_key(
-        b.contracts_status_valid.select(*CONTRACT_COLUMNS), ["contract_key"], CONTRACT_ORDER_INTERNAL
+        b.contracts_status_valid.select(*CONTRACT_COLUMNS), ["contract_key"], CONTRACT_ORDER
     ).withColumn("_n", F.lit(1))
     before_products = cut_lineage(spark.table(state).select("contract_key", F.col("product").alias("_old")))
-    upsert_current(spark, state, new_contracts, ["contract_key"], CONTRACT_ORDER_INTERNAL, "_n")
+    _upsert_and_keep_losers(
+        spark, state, t("silver", "contracts_superseded"), b.contracts_status_valid, new_contracts,
+        "contract_key", CONTRACT_ORDER, "_n",
+    )
     subjects_keys = spark.table(t("silver", "subjects")).select("doc_key")
     contracts_now = flag_contracts(spark.table(state).drop("_n"), subjects_keys)
     overwrite_table(cut_lineage(contracts_now), t("silver", "contracts"))
@@ -426,31 +459,31 @@ def incremental_refresh_layers(spark: SparkSession, lake: Lakehouse) -> int:
     overwrite_table(linked.filter(~F.col("linked")).drop("linked"), orphans_name)
     incoming = linked.filter(F.col("linked")).drop("linked")
     silver_payments = t("silver", "payments")
-    months = merge_payments(spark, silver_payments, incoming)
+    months = merge_payments(spark, silver_payments, incoming, t("silver", "payments_superseded"))
     # gold: recompute the touched months
     product_months = (
         spark.table(silver_payments).join(changed_contracts, "contract_key", "left_semi").select(MONTH).distinct()
     )
     touched = cut_lineage(months.unionByName(product_months).distinct())
     refresh_gold_months(spark, lake, touched)
+    overwrite_table(
+        exposure_by_state_product(spark.table(t("silver", "contracts")), spark.table(t("silver", "subjects"))),
+        t("gold", "exposure_by_state_product"),
+    )
     done_rows = new_ids if done is None else done.unionByName(new_ids)
     overwrite_table(cut_lineage(done_rows.distinct()), t("silver", "processed_batches"))
     return 1
 
 
-CONTRACT_ORDER_INTERNAL = [
-    ("revision", "desc"), ("reported_at", "desc"), ("delivery_id", "desc"), ("credit_limit", "desc"),
-]
-
-
 def flag_contracts(state: DataFrame, subject_keys: DataFrame) -> DataFrame:
     linked = flag_matches(state, subject_keys, ["doc_key"], "linked")
     return linked.select(*[c for c in CONTRACT_COLUMNS if c != "delivery_id"], "linked")
 
 
-def merge_payments(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
-    """Merge linked payment rows into the month-partitioned silver table;
-    returns the months rewritten. Only those months' partitions change."""
+def merge_payments(spark: SparkSession, table: str, incoming: DataFrame, losers: str) -> DataFrame:
+    """Merge linked payment rows into the month-partitioned silver table and append
+    the rows they replace, or that lose to stored ones, to ``losers``; returns the
+    months rewritten. Only those months' partitions change."""
     keys = ["contract_key", "installment_no"]
     incoming = cut_lineage(incoming.withColumn(MONTH, F.trunc("due_date", "month")))
     stored = spark.table(table)
@@ -460,10 +493,11 @@ def merge_payments(spark: SparkSession, table: str, incoming: DataFrame) -> Data
     untouched = in_months.join(incoming.select(*keys).distinct(), keys, "left_anti")
     candidates = hit.unionByName(incoming.select(*stored.columns))
     ranked = candidates.withColumn("_has_paid_date", F.col("paid_date").isNotNull())
-    merged = latest_per_key(ranked.drop(MONTH), keys, PAYMENT_ORDER).drop("_has_paid_date").withColumn(
+    merged = cut_lineage(latest_per_key(ranked.drop(MONTH), keys, PAYMENT_ORDER).drop("_has_paid_date").withColumn(
         MONTH, F.trunc("due_date", "month")
-    )
-    replace_partitions(spark, table, untouched.unionByName(merged.select(*stored.columns)))
+    ))
+    _append(spark, candidates.select(*PAYMENT_COLUMNS).exceptAll(merged.select(*PAYMENT_COLUMNS)), losers)
+    replace_partitions(spark, table, untouched.unionByName(merged.select(*stored.columns)), months)
     return months
 
 
@@ -472,21 +506,19 @@ def refresh_gold_months(spark: SparkSession, lake: Lakehouse, months: DataFrame)
     t = lake.table
     payments = spark.table(t("silver", "payments")).join(months, MONTH, "left_semi").select(*PAYMENT_COLUMNS)
     rows = payment_performance(payments, spark.table(t("silver", "contracts")))
-    replace_partitions(spark, t("gold", "payment_performance_by_month"), rows)
+    replace_partitions(spark, t("gold", "payment_performance"), rows, months)
 
 
-def gold_by_month(spark: SparkSession, lake: Lakehouse) -> None:
-    """(Re)write gold payment performance partitioned by due month, the form
-    the incremental refresh updates month by month."""
-    rows = spark.table(lake.table("gold", "payment_performance"))
-    overwrite_table(rows, lake.table("gold", "payment_performance_by_month"), partition_by=[MONTH])
+def start_incremental(spark: SparkSession, lake: Lakehouse) -> None:
+    """Note, after a full build, what incremental refreshes start from: the current
+    contracts with their deliveries, and the batches already processed."""
     state = Bureau.from_bronze(
         spark.table(lake.table("bronze", "subject_records")),
         spark.table(lake.table("bronze", "contracts")),
         spark.table(lake.table("bronze", "payments")),
     )
     current = latest_per_key(
-        state.contracts_status_valid.select(*CONTRACT_COLUMNS), ["contract_key"], CONTRACT_ORDER_INTERNAL
+        state.contracts_status_valid.select(*CONTRACT_COLUMNS), ["contract_key"], CONTRACT_ORDER
     ).withColumn("_n", F.lit(1))
     overwrite_table(current, lake.table("silver", "contracts_state"))
     ids = None

@@ -188,9 +188,13 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt
     writer.saveAsTable(name)
 
 
-def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
     """Overwrite only the partitions present in ``rows`` (dynamic partition
-    overwrite); files of every other partition stay untouched."""
+    overwrite); files of every other partition stay untouched.
+
+    ``touched`` holds the partition values that ``rows`` stands for, in the
+    table's partition column: those without rows any more are dropped.
+    """
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
@@ -199,6 +203,11 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None
         staged.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+    if touched is not None:
+        column = touched.columns[0]
+        left = touched.dropna().distinct().join(staged.select(column).distinct(), column, "left_anti")
+        for row in left.select(F.col(column).cast("string")).collect():  # partitions, not rows
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = '{row[0]}')")
     spark.catalog.refreshTable(table)
 
 

@@ -14,17 +14,23 @@ and appends the rows to the feed's raw table:
 The raw table itself records what was landed: a delivery id or a file path
 already present there is skipped, so landing again changes nothing, and a
 re-delivery of a landed file under a new id adds nothing. All files of one
-feed and format are read by one Spark job; only the manifest (one row per
-file) is consulted on the driver, to build the list of paths.
+feed and format are read by one Spark job, which is given the folders that hold
+them; the manifest is joined to the rows, so no list of files is built.
+
+Each run also adds its deliveries to ``raw.landing_record``: which run took them,
+whether the file had been delivered before, and how many rows it brought.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources.catalog import Lakehouse, append_table
+from strata.sources.workspace import cut_lineage
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -48,8 +54,9 @@ def with_record_id(df: DataFrame, payload: list[str]) -> DataFrame:
 def read_delivered(
     spark: SparkSession, paths: list[str], fmt: str, schema: StructType
 ) -> DataFrame:
-    """Read files of one format with a declared schema; unparsable text lines
-    are kept in ``_corrupt_record`` with the other columns NULL."""
+    """Read the files of one format in folders with a declared schema; unparsable
+    text lines are kept in ``_corrupt_record`` with the other columns NULL."""
+    declared = schema.fieldNames()
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
         schema = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
@@ -63,10 +70,11 @@ def read_delivered(
             reader = reader.options(**CSV_OPTIONS)
     else:
         reader = reader.schema(schema)
-    df = reader.load(paths).withColumn("_path", F.col("_metadata.file_path"))
+    df = reader.option("pathGlobFilter", f"*.{fmt}").load(paths).withColumn("_path", F.col("_metadata.file_path"))
     if CORRUPT not in df.columns:
-        df = df.withColumn(CORRUPT, F.lit(None).cast("string"))
-    return df
+        return df.withColumn(CORRUPT, F.lit(None).cast("string"))
+    parsed = F.col(CORRUPT).isNull()
+    return df.select(*[F.when(parsed, F.col(c)).alias(c) for c in declared], CORRUPT, "_path")
 
 
 def raw_schema(schema: StructType) -> StructType:
@@ -111,15 +119,16 @@ def land_feed(
     )
     todo = todo.select("delivery_id", "file_path", "file_format", "received_at", "_source").cache()
     root = landing_root.rstrip("/")
-    files = todo.select("file_format", "file_path").collect()
-    if not files:
+    taken = todo.count()
+    if not taken:
         if landed is None:
             # No delivery yet: create the empty raw table so later steps can read it.
             empty = spark.createDataFrame([], raw_schema(schema))
             append_table(empty, name)
         return 0
     by_format: dict[str, list[str]] = {}
-    for fmt, path in files:
+    folder = F.regexp_replace("file_path", "/?[^/]*$", "")
+    for fmt, path in todo.select("file_format", folder).distinct().collect():  # a folder holds many files
         by_format.setdefault(fmt, []).append(f"{root}/{path}")
     keys = todo.select(
         F.col("delivery_id").alias("_batch_id"), F.col("file_path").alias("_source_file"), "_source",
@@ -136,20 +145,41 @@ def land_feed(
         rows = rows.unionByName(f)
     rows = with_record_id(rows, payload + [CORRUPT]).select(*payload, *PROVENANCE)
     append_table(rows, name)
-    return len(files)
-
-
-def landed_counts(spark: SparkSession, lake: Lakehouse, tables: dict[str, str]) -> DataFrame:
-    """Rows landed per feed and delivery, read back from the raw tables."""
-    parts = []
-    for feed, table in tables.items():
-        name = lake.table("raw", table)
-        if spark.catalog.tableExists(name):
-            parts.append(
-                spark.table(name).groupBy(F.col("_batch_id").alias("delivery_id"))
-                .agg(F.count(F.lit(1)).alias("rows")).withColumn("feed", F.lit(feed))
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return taken
+
+
+def record_landing(spark: SparkSession, lake: Lakehouse, manifest: DataFrame, tables: dict[str, str]) -> DataFrame:
+    """Add the manifest's deliveries that ``raw.landing_record`` does not hold yet,
+    as one more run, and return the record.
+
+    ``status`` is ``repeated_file`` where an earlier delivery had the same path.
+    ``landed_rows`` counts the rows that came with the delivery in its feed's raw
+    table (``tables`` names it). Without new deliveries nothing changes.
+    """
+    name = lake.table("raw", "landing_record")
+    new = manifest.dropDuplicates(["delivery_id"]).select("delivery_id", "provider_id", "feed", "file_path", "received_at")
+    nth = F.row_number().over(Window.partitionBy("file_path").orderBy("received_at", "delivery_id"))
+    new = new.withColumn("repeated", nth > 1)
+    run = 1
+    if spark.catalog.tableExists(name):
+        known = spark.table(name)
+        run = (known.agg(F.max("run")).first()[0] or 0) + 1
+        paths = known.select("file_path").distinct().withColumn("seen", F.lit(True))
+        new = new.join(known.select("delivery_id"), "delivery_id", "left_anti").join(paths, "file_path", "left")
+        new = new.withColumn("repeated", F.col("repeated") | F.col("seen").isNotNull())
+    new = cut_lineage(new)
+    if run > 1 and new.isEmpty():
+        return spark.table(name)
+    ids = new.select(F.col("delivery_id").alias("_batch_id"))
+    counts = reduce(DataFrame.unionByName, [
+        spark.table(lake.table("raw", table)).select("_batch_id").join(ids, "_batch_id", "left_semi")
+        .groupBy("_batch_id").agg(F.count(F.lit(1)).alias("landed_rows"))
+        for table in tables.values()
+    ])
+    rows = new.join(counts.withColumnRenamed("_batch_id", "delivery_id"), "delivery_id", "left").select(
+        "delivery_id", "provider_id", "feed", "file_path", F.lit(run).alias("run"),
+        F.when(F.col("repeated"), "repeated_file").otherwise("landed").alias("status"),
+        F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("landed_rows"),
+    )
+    append_table(rows, name)
+    return spark.table(name)
