@@ -5,7 +5,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from strata.sources.catalog import Lakehouse, attach_table, list_layers, overwrite_table, read_table
+from strata.sources.catalog import (
+    Lakehouse, attach_table, isolated_lakehouse, list_layers, overwrite_table, read_table, replace_partitions,
+)
 from strata.sources.workspace import scratch_dir
 
 
@@ -65,3 +67,14 @@ def test_read_missing_column_is_an_error(spark, lake):
     assert read_table(spark, name.upper(), ["v", "id"]).columns == ["v", "id"]
     with pytest.raises(Exception):
         read_table(spark, name, ["nope"]).collect()
+
+
+def test_a_partition_that_loses_its_last_row_is_dropped(spark):
+    lake = isolated_lakehouse(spark, "emptied")
+    name = lake.table("silver", "moved")
+    rows = spark.createDataFrame([(1, "2025-01-01"), (2, "2025-02-01"), (3, "2025-03-01")], "id int, month string")
+    rows = rows.selectExpr("id", "CAST(month AS date) AS month")
+    overwrite_table(rows, name, partition_by=["month"])
+    moved = rows.where("id = 1").selectExpr("id", "DATE'2025-02-01' AS month").unionByName(rows.where("id = 2"))
+    replace_partitions(spark, name, moved, rows.where("id < 3").select("month"))
+    assert sorted((r["id"], r["month"].month) for r in spark.table(name).collect()) == [(1, 2), (2, 2), (3, 3)]
