@@ -1,6 +1,6 @@
 """Near-duplicate documents by one-permutation hashing.
 
-1. A text is the set of its four-word shingles, hashed. Texts with equal sets form
+1. A text is the set of its shingles of four or five words, hashed. Texts with equal sets form
    one class, so exact copies cost nothing further.
 2. Each class gets a signature in one pass: the smallest hash in each of 128 bins.
    Empty bins copy a bin that a fixed random order of bins finds first for them
@@ -32,6 +32,9 @@ from strata.operators.graph import connected_components
 from strata.sources.workspace import cut_lineage
 
 SHINGLE = 4
+#: Words of a shingle where documents are dropped: wider ones link fewer texts that
+#: differ in single words.
+DROPPING_SHINGLE = 5
 LEAST_PERCENT = 80
 BINS, BAND = 128, 4
 #: Shingles are compared by 52 bits of their hash; the rest holds the text's number.
@@ -80,10 +83,10 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out.reshape(-1, BINS)
 
 
-def _describe(batches):
+def _describe(batches, width=SHINGLE):
     words.free_memory()
     for batch in words.chunks(batches, "text"):
-        shingles, starts = shingle_sets(batch.column("text"))
+        shingles, starts = shingle_sets(batch.column("text"), width)
         size = np.diff(starts)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(shingles))])
         keys = words.mix((total[starts[1:]] - total[starts[:-1]]) ^ size.astype(np.uint64)).view(np.int64)
@@ -103,24 +106,24 @@ def _describe(batches):
         )
 
 
-def _full_sets(batches):
+def _full_sets(batches, width=SHINGLE):
     words.free_memory()
     for batch in words.chunks(batches, "text"):
-        shingles, starts = shingle_sets(batch.column("text"))
+        shingles, starts = shingle_sets(batch.column("text"), width)
         lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["node", "shingles"])
 
 
-def sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def sets_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Shingles of the documents that the (node) rows name."""
     chosen = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return chosen.mapInArrow(_full_sets, "node long, shingles array<long>").dropDuplicates(["node"])
+    return chosen.mapInArrow(lambda batches: _full_sets(batches, width), "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Those (src, dst) pairs whose full sets are similar enough."""
     ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node")))
-    sets = cut_lineage(sets_of(docs, ends))
+    sets = cut_lineage(sets_of(docs, ends, width))
     common = F.size(F.array_intersect("a", "b"))
     return (
         pairs.join(sets.select(F.col("node").alias("src"), F.col("shingles").alias("a")), "src")
@@ -159,7 +162,7 @@ def _similar(table: pa.Table) -> pa.Table:
     return pa.table({"src": node[asks][a[first]], "dst": node[~asks][b[first]]})
 
 
-def hidden_links(members: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+def hidden_links(members: DataFrame, components: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links between components that share a bucket but not its first member."""
     known = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     sizes = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("key"))
@@ -177,27 +180,27 @@ def hidden_links(members: DataFrame, components: DataFrame, docs: DataFrame) ->
     asked = rows.select("bucket", "node", "component", F.lit(False).alias("asks"), every(askers).alias("i"), own(others).alias("j"))
     blocks = asking.unionByName(asked)
     return (
-        blocks.join(sets_of(docs, rows), "node")
+        blocks.join(sets_of(docs, rows, width), "node")
         .groupBy("bucket", "i", "j")
         .applyInArrow(_similar, "src long, dst long")
         .distinct()
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """For each (doc_id, text) row its number of shingles and the smallest id that
-    near-duplicate links lead to, its own if there are none."""
+def near_duplicates(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
+    """For each (doc_id, text) row its number of shingles of ``width`` words and the
+    smallest id that near-duplicate links lead to, its own if there are none."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    described = cut_lineage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, bands array<long>"))
+    described = cut_lineage(docs.mapInArrow(lambda batches: _describe(batches, width), "doc_id long, n_shingles long, set_key long, bands array<long>"))
     filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     banded = classes.select("node", F.explode("bands").alias("bucket"))
     stars = banded.groupBy("bucket").agg(F.min("node").alias("src"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(banded.join(stars, "bucket").select("bucket", "node", "src"))
     spokes = members.where("node != src").select("src", F.col("node").alias("dst")).distinct()
-    links = cut_lineage(confirmed(spokes, docs))
+    links = cut_lineage(confirmed(spokes, docs, width))
     components = connected_components(links)
-    more = cut_lineage(hidden_links(members, components, docs))
+    more = cut_lineage(hidden_links(members, components, docs, width))
     joined = components.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more)
     components = connected_components(joined)
     named = described.join(classes.select("set_key", "node"), "set_key", "left").join(components, "node", "left")
@@ -214,6 +217,6 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near copies of a document with a smaller id. Of rows with
     the same id one stays; rows without an id, which links cannot name, all stay."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    kept = near_duplicates(docs, DROPPING_SHINGLE).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     unique = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
     return unique.unionByName(docs.where("doc_id IS NULL"))

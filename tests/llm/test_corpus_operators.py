@@ -169,6 +169,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_documents_are_dropped_on_shingles_of_five_words(spark):
+    base = [f"w{i}" for i in range(400)]
+    changed = ["changed" if i % 40 == 20 else w for i, w in enumerate(base)]  # 0.82 alike by four words, 0.78 by five
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed)), (3, " ".join(base))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1}
+    assert {r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).collect()} == {1, 2}
+
+
 def test_hidden_links_are_found_in_blocks():
     shingles = [list(range(100)), list(range(8, 108)), list(range(300, 400))]
     table = pa.table({"node": [1, 2, 3], "component": [1, 2, 3], "asks": [True, False, False], "shingles": shingles})
