@@ -39,6 +39,8 @@ LEAST_PERCENT = 80
 BINS, BAND = 128, 4
 #: Shingles are compared by 52 bits of their hash; the rest holds the text's number.
 HASH_BITS = 52
+#: Texts that can be numbered at a time; one number more marks their end.
+TEXTS = (1 << (64 - HASH_BITS)) - 1
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 512
 #: Shingles that are counted at a time.
@@ -85,7 +87,7 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _describe(batches, width=SHINGLE):
     words.free_memory()
-    for batch in words.chunks(batches, "text"):
+    for batch in words.chunks(batches, "text", rows=TEXTS):
         shingles, starts = shingle_sets(batch.column("text"), width)
         size = np.diff(starts)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(shingles))])
@@ -108,7 +110,7 @@ def _describe(batches, width=SHINGLE):
 
 def _full_sets(batches, width=SHINGLE):
     words.free_memory()
-    for batch in words.chunks(batches, "text"):
+    for batch in words.chunks(batches, "text", rows=TEXTS):
         shingles, starts = shingle_sets(batch.column("text"), width)
         lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(shingles.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["node", "shingles"])

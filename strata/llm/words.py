@@ -59,9 +59,9 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES, rows: int | None = None) -> Iterator[pa.RecordBatch]:
     """Slices of the batches that hold about ``size`` bytes of text each, or one
-    longer text."""
+    longer text, and at most ``rows`` texts."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -69,6 +69,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYT
         row = 0
         while row < batch.num_rows:
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+            end = min(end, row + rows) if rows else end
             yield batch.slice(row, end - row)
             row = end
 

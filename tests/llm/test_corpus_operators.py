@@ -177,6 +177,17 @@ def test_documents_are_dropped_on_shingles_of_five_words(spark):
     assert {r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).collect()} == {1, 2}
 
 
+def test_many_short_texts_are_described_apart():
+    texts = [f"short text {i % 4500}" for i in range(9000)]
+    batch = pa.record_batch([pa.array(range(9000)), pa.array(texts)], ["doc_id", "text"])
+    made = pa.Table.from_batches(near_duplicates._describe(iter([batch])))
+    assert made["doc_id"].to_pylist() == list(range(9000)) and set(made["n_shingles"].to_pylist()) == {1}
+    keys = made["set_key"].to_pylist()
+    assert keys[:4500] == keys[4500:] and len(set(keys)) == 4500
+    sets = pa.Table.from_batches(near_duplicates._full_sets(iter([batch])))["shingles"].to_pylist()
+    assert sets[:4500] == sets[4500:] and len({x for x, in sets}) == 4500
+
+
 def test_hidden_links_are_found_in_blocks():
     shingles = [list(range(100)), list(range(8, 108)), list(range(300, 400))]
     table = pa.table({"node": [1, 2, 3], "component": [1, 2, 3], "asks": [True, False, False], "shingles": shingles})
