@@ -2,7 +2,8 @@
 
 1. Emails, IP addresses, payment cards and phone numbers are found by their formats.
 2. Each find is a seed. The two words before it, on its line, are a lexical pattern;
-   tokens with several digits that follow such words elsewhere are candidates.
+   numbers, also in groups, and spelled-out addresses (``name at host dot com``)
+   that follow such words elsewhere are candidates.
 3. Patterns and instances form a graph. A pattern is worth the share of its distinct
    instances that are known to be of one kind, an instance as much as its best
    pattern; a few rounds spread the seeds' worth over the graph.
@@ -37,7 +38,15 @@ DIGIT = re.compile(r"[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9]{3,}")
+DOT = r"(?:\.| dot | ?[\[({]dot[\])}] ?)"
+#: What follows the name in an address that is spelled out.
+SPELLED = re.compile(rf"(?: at | ?[\[({{]at[\])}}] ?| ?@ ?)[a-z0-9-]++(?:{DOT}[a-z0-9-]++)+", re.IGNORECASE)
+SPELLED_DOT = re.compile(rf"{DOT}$", re.IGNORECASE)
+TOP_LEVEL = re.compile(r"[A-Za-z]{2,}$")
+#: Tokens that can go on with a number after a space.
+GROUP = re.compile(r"[0-9().x-]+")
+#: Digits of a candidate; more only within one token.
+LEAST_DIGITS, MOST_DIGITS = 3, 19
 WORD = re.compile(r"\S+")
 EDGES = ".,;:!?()[]{}<>\"'"
 #: Characters before a find in which its pattern must stand.
@@ -89,25 +98,72 @@ def pattern_before(text: str, start: int) -> str:
     return " ".join(WORD.findall(line.lower())[-2:])
 
 
-def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Tokens with three digits in a row that are not part of a find."""
-    found, end, taken = [], 0, iter([*known, ("", len(text) + 1, len(text) + 1)])
-    _, low, high = next(taken)
-    for m in NUMBER.finditer(text):
+def spelled_addresses(text: str) -> list[tuple[int, int]]:
+    """Emails with words or spaces in place of their signs."""
+    found, end = [], 0
+    for m in SPELLED.finditer(text):
+        start = at = m.start()
+        while start > end and text[start - 1] in LOCAL:
+            start -= 1
+            dot = SPELLED_DOT.search(text, max(end, start - 7), start) if text[start - 1] not in LOCAL else None
+            if dot and dot.start() > end and text[dot.start() - 1] in LOCAL:
+                start = dot.start()
+        if start < at and TOP_LEVEL.search(text, max(at, m.end() - REACH), m.end()):
+            end = m.end()
+            found.append((start, end))
+    return found
+
+
+def numbers(text: str) -> list[tuple[int, int]]:
+    """Tokens with digits; groups of one number, with a space or a spaced hyphen between
+    them, are joined."""
+    found, end = [], 0  # start, end and digits
+    for m in DIGIT.finditer(text):
         if m.start() < end:
             continue
         start = m.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
         end = WORD.match(text, m.start()).end()
-        token = text[start:end]
-        a = start + len(token) - len(token.lstrip(EDGES))
-        b = a + len(token.strip(EDGES))
-        while high <= a:
-            _, low, high = next(taken)
-        if b <= low:
-            found.append((a, b))
-    return found
+        digits = len(DIGIT.findall(text, start, end))
+        if found:
+            first, last, before = found[-1]
+            goes_on = text[last:start] in (" ", " - ") and (text[last - 1].isdigit() or text[last - 1] == ")")
+            if goes_on and before + digits <= MOST_DIGITS and GROUP.fullmatch(text[start:end].rstrip(EDGES)):
+                found[-1] = (first, end, before + digits)
+                continue
+        found.append((start, end, digits))
+    return [(a, b) for a, b, digits in found if digits >= LEAST_DIGITS]
+
+
+def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
+    """Numbers and spelled-out addresses that are not part of a find."""
+
+    def apart(spans, taken):
+        found, taken = [], iter([*taken, (len(text) + 1, len(text) + 1)])
+        low, high = next(taken)
+        for a, b in spans:
+            while high <= a:
+                low, high = next(taken)
+            if b <= low:
+                found.append((a, b))
+        return found
+
+    finds = [(a, b) for _, a, b in known]
+    addresses = apart(spelled_addresses(text), finds)
+    taken, parts, at = sorted([*finds, *addresses]), [], 0
+    for a, b in taken:  # so that no number goes on into a find
+        parts += [text[at:a], "_" * (b - max(a, at))]
+        at = max(at, b)
+    inside = []
+    for a, b in numbers("".join([*parts, text[at:]])):
+        token = text[a:b]
+        start = a + len(token) - len(token.lstrip(EDGES))
+        end = start + len(token.strip(EDGES))
+        if text[a:start].endswith("(") and ")" in text[start:end]:
+            start -= 1
+        inside.append((start, end))
+    return sorted([*addresses, *apart(inside, taken)])
 
 
 SPAN = "array<struct<kind: string, start: long, end: long>>"

@@ -153,6 +153,26 @@ def test_personal_data_by_format_and_by_context(spark):
     assert masked[52].startswith("a@b [EMAIL] 1.2.3.999 [IP] 777")
 
 
+def test_whole_identifiers_are_masked_by_context(spark):
+    # Invented numbers and addresses.
+    rows = [(i, f"please call: +1 (555) 010-{1000 + i} now\nplease write: a{i}@example.com now") for i in range(20)]
+    numbers = ["555 010 9999", "55 50 10 99", "(555) 010-9998", "555.010.9997", "555 - 010 - 9996", "5550109995"]
+    addresses = ["ann at example.com", "ann dot lee at example dot com", "ann (at) example (dot) org", "ann @ example.net"]
+    rows += [(100 + i, f"please call: {x}, or 7 others") for i, x in enumerate(numbers)]
+    rows += [(200 + i, f"please write: {x}, or look at this") for i, x in enumerate(addresses)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(frame).collect()}
+    assert {masked[100 + i] for i in range(len(numbers))} == {"please call: [PHONE], or 7 others"}
+    assert {masked[200 + i] for i in range(len(addresses))} == {"please write: [EMAIL], or look at this"}
+
+
+def test_numbers_beside_finds_stay_candidates():
+    # Invented numbers and addresses.
+    text = "call 5550109999 10.0.0.1 or 555 010 9998 3rd floor, 12 men"
+    found = personal_data.candidates(text, personal_data.known_formats(text))
+    assert [text[a:b] for a, b in found] == ["5550109999", "555 010 9998"]
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts.items():
