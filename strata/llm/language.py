@@ -7,9 +7,9 @@ without the bytes that the longer one had already ruled out. A text belongs to
 the language that encodes it in the fewest bits. The counts are frozen before
 any text is scored.
 
-Training reads labelled rows only, about ``SAMPLE_ROWS`` of each language,
-chosen by a hash of their text; so the model's size does not grow with the
-corpus. Every text is scored whole.
+Training reads labelled rows only, about ``SAMPLE_ROWS`` distinct texts of each
+language, chosen by their hash; so the model's size does not grow with the
+corpus, and copies take no other text's place. Every text is scored whole.
 
 Defined results: a text that is null or has no letter gets language ``und`` and
 score 0, and so does every text when there are no labelled rows. Repeated rows
@@ -70,13 +70,14 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str
     Returns the languages and an array of (language number, sequence, count).
     """
     rows = labelled.select("text", "lang").dropna()
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    distinct = rows.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["n"] for r in distinct.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return [], np.zeros((0, 3), np.int64)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_rows / n))])
     spread = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     counts = (
-        rows.where(spread < share[F.col("lang")])
+        rows.where(spread < share[F.col("lang")]).distinct()
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     )

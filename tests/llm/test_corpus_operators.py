@@ -67,6 +67,14 @@ def test_language_by_context_trees(spark):
     assert {r["lang_pred"] for r in none} == {"und"} and len(none) == len(rows)
 
 
+def test_copies_take_no_place_in_language_training(spark):
+    texts = [f"text number {i}" for i in range(40)]
+    rows = [(t, "one") for t in [*texts, *["copied"] * 3000]] + [("other", "two")]
+    languages, counts = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_rows=50)
+    trained = {k: counts[counts[:, 0] == i, 2].sum() for i, k in enumerate(languages)}
+    assert trained == {"one": sum(map(len, [*texts, "copied"])), "two": len("other")}
+
+
 def test_suffix_array_and_wavelet_matrix():
     values = np.append(np.tile(np.random.default_rng(0).integers(0, 3, 300), 3), 3)
     assert suffix_array(values).tolist() == sorted(range(len(values)), key=lambda i: values[i:].tolist())
