@@ -231,7 +231,7 @@ def apply_subject_batch(spark: SparkSession, lake: Lakehouse, batch_raw: DataFra
     return n
 
 
-def upsert_subjects_batch(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+def upsert_subjects_batch(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 12, 22)) -> DataFrame:
     """Build silver subjects from deliveries received before ``cutoff``, then
     upsert the remaining records as a batch (twice: the rerun is a no-op)."""
     feeds = Feeds(spark, tables_dir)

@@ -242,20 +242,22 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[Any] | None = None) -
 
 def attach_table(
     spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-    schema: StructType | None = None, partition_by: Sequence[str] = (),
+    schema: StructType | Sequence[tuple[str, str]] | None = None, partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Register files written by an earlier session as a table, without copying.
 
     Partition folders (``col=value``) are discovered and registered. Attaching
     a name that already exists fails and changes nothing. Folder names carry no
-    types; to keep those of partition columns, give the schema and the columns.
+    types; to keep those of partition columns, give the schema (or pairs of column
+    name and type) and the columns.
     """
     if spark.catalog.tableExists(name):
         raise ValueError(f"table {name} already exists")
     if schema is None:
         spark.catalog.createTable(name, path=path, source=fmt)
     else:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        pairs = [(f.name, f.dataType.simpleString()) for f in schema] if isinstance(schema, StructType) else schema
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in pairs)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         place = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt}{parts} LOCATION '{place}'")
@@ -264,3 +266,79 @@ def attach_table(
     except AnalysisException:
         pass  # not a partitioned table
     return spark.table(name)
+
+
+# ---------------------------------------------------------------- recovery
+
+#: What staged writes add to a table's name until they are swapped in.
+STAGED = "__(staging|layout)_[0-9a-f]{8}$"
+
+
+def _table_folders(spark: SparkSession, folder: str) -> list[tuple[str, str, list[str]]]:
+    """(table, its folder, its partition columns) of the Parquet tables below a layer's folder.
+
+    A write that was stopped between dropping the old table and renaming the new one
+    leaves only the staged folder; it then stands for the table.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        .load(folder).select("path")
+    )
+    inner = re.escape(re.sub("^[a-z0-9]+:/*", "/", folder).rstrip("/"))
+    below = f"{inner}/([^/]+)/(.*)$"
+    rel = files.select(F.regexp_extract("path", below, 1).alias("folder"), F.regexp_extract("path", below, 2).alias("file"))
+    name = F.regexp_replace("folder", STAGED, "")
+    found = rel.filter("folder <> ''").groupBy(name.alias("name")).agg(
+        F.min(F.struct((F.col("folder") != name).alias("staged"), "folder", "file")).alias("first")
+    )
+    return [
+        (r["name"], f"{folder.rstrip('/')}/{r['first']['folder']}", re.findall("([^/=]+)=[^/]*/", r["first"]["file"]))
+        for r in found.orderBy("name").collect()  # tables, not rows
+    ]
+
+
+def rebuild_catalog(lake: Lakehouse, layers: Sequence[str] = LAYERS) -> list[str]:
+    """Make every table below the layers' folders queryable by name again.
+
+    For a catalog that is lost while the files remain. Missing layers are created; each
+    table is registered where it lies, with the schema in its files' footers and all its
+    partitions. Nothing is copied or changed, and registered tables stay as they are.
+    Returns the names registered by this call.
+
+    Folder names carry no types. A partition column takes the type that other tables give
+    to a column of its name, if its values allow it; else whole numbers become BIGINT.
+    """
+    spark, lost, types = lake.spark, {}, {}
+    for layer in layers:
+        folder = lake.location(layer)
+        create_layer(spark, lake.layer(layer), folder)
+        for table, path, parts in _table_folders(spark, folder):
+            schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+            for field_ in schema:
+                if field_.name not in parts:
+                    types.setdefault(field_.name.lower(), set()).add(field_.dataType.simpleString())
+            if not spark.catalog.tableExists(lake.table(layer, table)):
+                lost[lake.table(layer, table)] = (path, schema, parts)
+    for name, (path, schema, parts) in lost.items():
+        columns = []
+        for field_ in schema:
+            kind = field_.dataType.simpleString()
+            if field_.name in parts and kind != "string":
+                kind = {"int": "bigint"}.get(kind, kind)
+                elsewhere = types.get(field_.name.lower(), set())
+                kind = next(iter(elsewhere)) if len(elsewhere) == 1 else kind
+            columns.append((field_.name, kind))
+        attach_table(spark, name, path, schema=columns, partition_by=parts)
+    return list(lost)
+
+
+def column_counts(spark: SparkSession, name: str) -> DataFrame:
+    """(column_name, data_type, rows, non_null_values) of a table, in one pass over it."""
+    table = spark.table(name)
+    counted = table.agg(F.count(F.lit(1)).alias("all"), *(F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(table.schema)))
+    entries = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.col("all").alias("rows"), F.col(f"n{i}").alias("non_null_values"))
+        for i, f in enumerate(table.schema)
+    ]
+    return counted.select(F.inline(F.array(*entries)))

@@ -78,3 +78,25 @@ def test_a_partition_that_loses_its_last_row_is_dropped(spark):
     moved = rows.where("id = 1").selectExpr("id", "DATE'2025-02-01' AS month").unionByName(rows.where("id = 2"))
     replace_partitions(spark, name, moved, rows.where("id < 3").select("month"))
     assert sorted((r["id"], r["month"].month) for r in spark.table(name).collect()) == [(1, 2), (2, 2), (3, 3)]
+
+
+def test_lost_catalog_is_rebuilt_from_the_folders(spark, tmp_path):
+    """A stopped overwrite, a partitioned table and one that is still registered."""
+    from strata.sources.catalog import Lakehouse, column_counts, rebuild_catalog
+
+    folders = {layer: str(tmp_path / f"{layer}.db") for layer in ("raw", "silver")}
+    rows = spark.sql("SELECT id, id % 3 AS part, DATE'2026-01-01' + CAST(id AS INT) AS day, IF(id > 5, NULL, 'x') AS t FROM range(9)")
+    rows.write.parquet(f"{folders['raw']}/plain")
+    rows.write.partitionBy("part").parquet(f"{folders['silver']}/parts")
+    rows.limit(0).write.partitionBy("day").parquet(f"{folders['silver']}/none")
+    rows.write.parquet(f"{folders['silver']}/stopped__staging_0123abcd")
+    rows.write.parquet(f"{folders['silver']}/swapped")
+    rows.limit(1).write.parquet(f"{folders['silver']}/swapped__layout_0123abcd")
+    lake = Lakehouse(spark, prefix="lostcatalog_", locations=folders)
+    before = sorted(str(p) for p in tmp_path.rglob("*.parquet"))
+    assert {n.split(".")[1] for n in rebuild_catalog(lake, ["raw", "silver"])} >= {"plain", "parts", "stopped", "swapped"}
+    assert rebuild_catalog(lake, ["raw", "silver"]) == []
+    assert sorted(str(p) for p in tmp_path.rglob("*.parquet")) == before
+    for name in ("raw.plain", "silver.parts", "silver.stopped", "silver.swapped"):
+        found = {tuple(r) for r in column_counts(spark, f"lostcatalog_{name}").collect()}
+        assert found == {("id", "bigint", 9, 9), ("part", "bigint", 9, 9), ("day", "date", 9, 9), ("t", "string", 9, 6)}
