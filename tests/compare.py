@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "providers", "deliveries", "subject_records", "contracts", "payments", "partner_links", "inquiries",
-    "default_flags", "container_logs", "event_log_lines",
+    "default_flags", "container_logs", "event_log_lines", "subject_file_lines", "party_records", "match_reviews",
 ]
 
 
