@@ -1,9 +1,10 @@
 """Data quality measures: per-layer column statistics and column profiles.
 
 Each layer is profiled with a single aggregation over all its columns; the
-wide result is unpivoted to one row per column. Exact distinct counts are
-the default; ``approx=True`` switches to HyperLogLog sketches for tables where
-an exact count per column is too costly.
+wide result is unpivoted to one row per column. For exact distinct counts the rows
+are unpivoted to (column, value) first, so that what is shuffled is each column's
+distinct values and not the whole row once per column. ``approx=True`` switches to
+HyperLogLog sketches for tables where an exact count is too costly.
 """
 
 from __future__ import annotations
@@ -13,13 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+def distinct_values(df: DataFrame) -> DataFrame:
+    """(column_name, distinct_values) of each column that has a value."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns])
+    values = df.select(F.inline(cells)).filter("value IS NOT NULL").distinct()
+    return values.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+
+
 def column_stats(df: DataFrame, layer: str, approx: bool = False) -> DataFrame:
     """(layer, column_name, rows, nulls, distinct_values) for every column."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         col = F.col(f"`{c}`")
         aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-        aggs.append((F.approx_count_distinct(col) if approx else F.count_distinct(col)).alias(f"d{i}"))
+        aggs.append((F.approx_count_distinct(col) if approx else F.lit(None)).cast("bigint").alias(f"d{i}"))
     wide = df.agg(*aggs)
     rows = F.array(
         *[
@@ -31,9 +39,14 @@ def column_stats(df: DataFrame, layer: str, approx: bool = False) -> DataFrame:
             for i, c in enumerate(df.columns)
         ]
     )
-    return wide.select(F.col("_rows").alias("rows"), F.explode(rows).alias("s")).select(
-        F.lit(layer).alias("layer"), "s.column_name", "rows", "s.nulls", "s.distinct_values"
-    )
+    stats = wide.select(F.lit(layer).alias("layer"), F.col("_rows").alias("rows"), F.inline(rows))
+    columns = ["layer", "column_name", "rows", "nulls", "distinct_values"]
+    return stats.select(*columns) if approx else _with_distinct(stats, df).select(*columns)
+
+
+def _with_distinct(stats: DataFrame, df: DataFrame) -> DataFrame:
+    joined = stats.drop("distinct_values").join(distinct_values(df), "column_name", "left")
+    return joined.withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)).cast("bigint"))
 
 
 def quality_report(layers: list[tuple[str, DataFrame]], approx: bool = False) -> DataFrame:
@@ -58,7 +71,6 @@ def column_profile(df: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(col.isNull()).alias(f"n{i}"),
             (F.count_if(F.trim(col) == "") if is_text else F.lit(0)).alias(f"b{i}"),
-            F.count_distinct(col).alias(f"d{i}"),
             F.min(col).cast("string").alias(f"lo{i}"),
             F.max(col).cast("string").alias(f"hi{i}"),
             (F.max(F.length(col)) if is_text else F.lit(None).cast("int")).alias(f"l{i}"),
@@ -71,7 +83,6 @@ def column_profile(df: DataFrame) -> DataFrame:
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col(f"n{i}").cast("bigint").alias("nulls"),
                 F.col(f"b{i}").cast("bigint").alias("blanks"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
                 F.col(f"lo{i}").alias("min_value"),
                 F.col(f"hi{i}").alias("max_value"),
                 F.col(f"l{i}").cast("int").alias("max_length"),
@@ -79,9 +90,9 @@ def column_profile(df: DataFrame) -> DataFrame:
             for i, f in enumerate(fields)
         ]
     )
-    return wide.select(F.col("_rows").cast("bigint").alias("rows"), F.explode(rows).alias("s")).select(
-        "s.column_name", "s.data_type", "rows", "s.nulls", "s.blanks", "s.distinct_values",
-        "s.min_value", "s.max_value", "s.max_length",
+    stats = wide.select(F.col("_rows").cast("bigint").alias("rows"), F.inline(rows))
+    return _with_distinct(stats, df).select(
+        "column_name", "data_type", "rows", "nulls", "blanks", "distinct_values", "min_value", "max_value", "max_length",
     )
 
 

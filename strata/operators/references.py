@@ -22,15 +22,16 @@ def flag_matches(df: DataFrame, parent: DataFrame, keys: list[str], flag: str =
 
     The parent side is reduced to its distinct keys before the join, so a key
     with many parent rows never multiplies a row. Rows with a NULL key are
-    orphans by definition. For a single text key they are joined on a
-    per-row unique stand-in value that no parent key can equal, so they
-    spread evenly over the join's partitions instead of piling into one, and
-    the input is scanned once. Other keys take a separate pass for NULLs.
+    orphans by definition. For a single text key they are joined on a stand-in
+    value that no parent key can equal, made from a hash of the row: they spread
+    over the join's partitions instead of piling into one, a repeated task sends
+    each to the same place, and the input is scanned once. Other keys take a
+    separate pass for NULLs.
     """
     parent_keys = parent.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
     if len(keys) == 1 and isinstance(df.schema[keys[0]].dataType, StringType):
         key = keys[0]
-        stand_in = F.concat(F.lit(NULL_STAND_IN), F.monotonically_increasing_id().cast("string"))
+        stand_in = F.concat(F.lit(NULL_STAND_IN), F.xxhash64(*df.columns).cast("string"))
         probe = df.withColumn("_probe", F.coalesce(F.col(key), stand_in))
         joined = probe.join(parent_keys.withColumnRenamed(key, "_probe"), "_probe", "left").drop("_probe")
         return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -64,8 +64,12 @@ def bootstrap_layers(spark: SparkSession, tables_dir: str, prefix: str | None =
 
 def list_layers(spark: SparkSession, tables_dir: str, pattern: str = "raw|bronze|silver|gold") -> DataFrame:
     """The start-up readiness probe: bootstrap the plain layer names, then list
-    the namespaces matching ``pattern`` (``*`` wildcard, ``|`` alternatives)."""
-    Lakehouse(spark).bootstrap()
+    the namespaces matching ``pattern`` (``*`` wildcard, ``|`` alternatives). A table
+    saved in raw is not listed."""
+    lake = Lakehouse(spark)
+    lake.bootstrap()
+    if not spark.catalog.tableExists(lake.table("raw", "providers")):
+        overwrite_table(Feeds(spark, tables_dir).table("providers"), lake.table("raw", "providers"))
     return _list_layers(spark, pattern)
 
 

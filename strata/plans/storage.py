@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def compact_payments(spark: SparkSession, lake: Lakehouse, source: str, target:
     )
 
 
+def payments_due(spark: SparkSession, name: str, since: dt.date, until: dt.date) -> DataFrame:
+    """Payments of a table partitioned by due month that are due from ``since`` up to, but
+    not including, ``until``; only the months in between are read."""
+    last = until - dt.timedelta(days=1)
+    month = F.col(MONTH).between(F.lit(since.replace(day=1)), F.lit(last.replace(day=1)))
+    return spark.table(name).filter(month & (F.col("due_date") >= F.lit(since)) & (F.col("due_date") < F.lit(until)))
+
+
 def optimize_table_layout(spark: SparkSession, tables_dir: str, small_files: int = 64) -> DataFrame:
     """Silver payments written as many small files, then rewritten in place:
     same rows, fewer files, one due month per file, filters prune partitions."""
