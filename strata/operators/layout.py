@@ -6,9 +6,11 @@ from __future__ import annotations
 import uuid
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.workspace import cut_lineage
+
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 
 
@@ -54,6 +56,54 @@ def optimize_layout(
     return spark.table(target)
 
 
+def _range_number(df: DataFrame, column: str, bits: int, name: str) -> DataFrame:
+    """Adds the number of each row's range, of 2**bits ranges with about as many rows each."""
+    ranged = df.repartitionByRange(1 << bits, F.col(column)).withColumn(name, F.spark_partition_id())
+    return cut_lineage(ranged)  # written once: drawn again, the bounds could differ
+
+
+def cluster_by_columns(spark: SparkSession, name: str, columns: Sequence[str], files: int = 64) -> DataFrame:
+    """Rewrite a table so that a filter on any one of ``columns`` can skip most files.
+
+    Each column's values are numbered by ranges of equal size. The numbers' bits are
+    interleaved, highest first, into a place on a curve that fills the space of all
+    columns, and rows near one another on it share a file. A file thus spans a small part
+    of every column, and its footer says which. Same rows, at least ``files`` files (if
+    there are as many rows), none with more than one and a half times the average.
+    """
+    bits = max(1, -(-(files - 1).bit_length() // len(columns)) + 1)
+    table = spark.table(name)
+    rows, marks = table, [f"_range_{i}" for i in range(len(columns))]
+    for column, mark in zip(columns, marks):
+        rows = _range_number(rows, column, bits, mark)
+    place = F.lit(0)
+    for bit in range(bits - 1, -1, -1):
+        for mark in marks:
+            place = place * 2 + F.shiftright(mark, bit).bitwiseAND(1)
+    count = rows.count()
+    spread = rows.repartitionByRange(files + files // 4, place, *map(F.col, columns)).select(*table.columns)
+    out = f"{name}__layout_{uuid.uuid4().hex[:8]}"
+    most = max(1, 3 * count // (2 * (files + files // 4)))
+    spread.write.format("parquet").option("maxRecordsPerFile", most).saveAsTable(out)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {out} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def files_to_read(table: DataFrame, column: str, low: Column, high: Column) -> DataFrame:
+    """One row: rows with ``low`` <= column < ``high``, all files, and the files whose
+    smallest to largest value overlaps that range, which are those a scan must open."""
+    value = F.col(column)
+    per_file = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(value).alias("least"), F.max(value).alias("most"), F.count_if((value >= low) & (value < high)).alias("hits")
+    )
+    return per_file.agg(
+        F.coalesce(F.sum("hits"), F.lit(0)).alias("rows"), F.count("*").alias("files_total"),
+        F.count_if((F.col("least") < high) & (F.col("most") >= low)).alias("files_to_read"),
+    )
+
+
 def storage_report(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
     """Files, bytes, rows and small files per table.
 

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.layout import optimize_layout, storage_report
+from strata.operators.layout import cluster_by_columns, files_to_read, optimize_layout, storage_report
 from strata.plans.bureau import PAYMENT_COLUMNS, Bureau, Feeds
-from strata.sources.catalog import Lakehouse, isolated_lakehouse
+from strata.sources.catalog import Lakehouse, isolated_lakehouse, overwrite_table
 
 MONTH = "due_month"
 
@@ -57,3 +57,15 @@ def warehouse_storage_report(spark: SparkSession, tables_dir: str, raw_files: in
     report = storage_report(spark, [raw, compact])
     n = len(lake.prefix)
     return report.withColumn("table_name", F.expr(f"substring(table_name, {n + 1})"))
+
+
+def two_way_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw payments laid out for searches by contract as well as by report time, and how
+    many files such searches then open: one provider's contracts, and one month's reports."""
+    name = isolated_lakehouse(spark, "twoway").table("raw", "payments")
+    overwrite_table(Feeds(spark, tables_dir).payments_raw, name)
+    table = cluster_by_columns(spark, name, ["contract_ref", "reported_at"])
+    day = lambda text: F.lit(text).cast("timestamp_ntz")
+    searches = [("contract_ref", F.lit("CT1001-"), F.lit("CT1001.")), ("reported_at", day("2026-03-01"), day("2026-04-01"))]
+    first, second = (files_to_read(table, *search).select(F.lit(search[0]).alias("filter_column"), "*") for search in searches)
+    return first.unionByName(second)
