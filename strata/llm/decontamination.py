@@ -211,7 +211,8 @@ def _cleaned(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents without the benchmark's passages; all rows and columns stay, and
     ``n_chars``, if there is one, follows the text."""
-    found = search_shards(index_shards(docs), benchmark).where(F.size("items") > 0)
+    # Written once: both the clean documents and the others are told by it.
+    found = cut_lineage(search_shards(index_shards(docs), benchmark).where(F.size("items") > 0))
     # A document is known by its id and text, so repeated ids do not mix.
     spans = found.select("doc_id", "text_key", "starts", "ends").dropDuplicates(["doc_id", "text_key"])
     same = spans["doc_id"].eqNullSafe(docs["doc_id"].cast("long")) & (spans["text_key"] == F.xxhash64(docs["text"]))

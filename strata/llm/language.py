@@ -18,11 +18,11 @@ are scored alike. Ties go to the language that sorts first.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from strata.llm import words
 
 SAMPLE_ROWS = 2_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 DEPTH = 3
 
 
@@ -142,13 +142,15 @@ class ContextTrees:
         return out
 
 
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Adds ``lang_pred`` and ``score``, the language's share of the evidence
-    (0 to 1), to documents that have a column ``text``."""
+def predict(
+    docs: DataFrame, model: tuple[list[str], np.ndarray], added: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Adds the language and its share of the evidence (0 to 1) to documents that have
+    a column ``text``, under the given names; columns called so are replaced."""
     languages, counts = model
     trees = ContextTrees(len(languages), counts) if languages else None
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    keep = [c for c in docs.columns if c not in added]
 
     def score(batches):
         words.free_memory()
@@ -165,10 +167,10 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
             names = np.array([*languages, UNKNOWN], object)[np.where(known, best, len(languages))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0))],
-                [*keep, "lang_pred", "score"],
+                [*keep, *added],
             )
 
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    schema = docs.select(*keep).schema.add(added[0], "string").add(added[1], "double")
     return docs.select(*keep).mapInArrow(score, schema)
 
 
@@ -182,6 +184,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Documents whose language is recognised; the others go. Columns stay."""
-    columns = docs.columns
-    scored = predict(docs, train(docs))
-    return scored.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*columns)
+    language, share = "_language", "_share"
+    while language in docs.columns or share in docs.columns:
+        language, share = f"_{language}", f"_{share}"
+    scored = predict(docs, train(docs), (language, share))
+    return scored.where((F.col(language) != UNKNOWN) & (F.col(share) >= least_score)).select(*docs.columns)

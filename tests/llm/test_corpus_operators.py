@@ -57,7 +57,7 @@ def test_language_by_context_trees(spark):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
     rows = [(i, make("abcde" if i % 2 else "defgh"), "one" if i % 2 else "two") for i in range(200)]
-    rows += [(900, None, "one"), (901, "123 ...", None), (902, "", None)]
+    rows += [(900, None, "one"), (901, "123 ½ ² ① ...", None), (902, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.train(frame.where("doc_id < 100"))
     found = {r["doc_id"]: r for r in language.predict(frame, model).collect()}
@@ -67,6 +67,12 @@ def test_language_by_context_trees(spark):
     assert {r["lang_pred"] for r in none} == {"und"} and len(none) == len(rows)
 
 
+def test_documents_keep_their_own_scores(spark):
+    rows = [(i, "some plain words", "one", 7.5) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double").selectExpr("*", "'x' AS lang_pred", "'y' AS _language")
+    assert sorted(map(tuple, language.keep_known_language(docs).collect())) == [(*r, "x", "y") for r in rows]
+
+
 def test_copies_take_no_place_in_language_training(spark):
     texts = [f"text number {i}" for i in range(40)]
     rows = [(t, "one") for t in [*texts, *["copied"] * 3000]] + [("other", "two")]
