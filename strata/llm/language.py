@@ -18,11 +18,11 @@ are scored alike. Ties go to the language that sorts first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,9 @@ from strata.llm import words
 
 SAMPLE_ROWS = 2_000
 UNKNOWN = "und"
-LETTER = regex.compile(r"\p{L}")
+LETTER_LIKE = re.compile(r"[^\W\d_]")
+#: Texts that are counted or scored at a time; each byte takes about 60 more while it is.
+CHUNK_BYTES = 1 << 18
 DEPTH = 3
 
 
@@ -39,6 +41,11 @@ def held_out(doc_id: Column, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == fold, F.lit(False))
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter of any script; fractions and the like are none."""
+    return text is not None and any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def _contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """For each byte, the one, two and three bytes before it; 0 before a text."""
     before = []
@@ -53,7 +60,7 @@ def _contexts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     words.free_memory()
-    for batch in words.chunks(batches, "text"):
+    for batch in words.chunks(batches, "text", CHUNK_BYTES):
         languages = batch.column("lang").to_pylist()
         for language in sorted(set(languages)):
             rows = batch.filter(pa.array([x == language for x in languages]))
@@ -155,9 +162,9 @@ def predict(
     def score(batches):
         words.free_memory()
         trees = shared.value
-        for batch in words.chunks(batches, "text"):
+        for batch in words.chunks(batches, "text", CHUNK_BYTES):
             column = batch.column("text")
-            lettered = np.array([x is not None and LETTER.search(x) is not None for x in column.to_pylist()])
+            lettered = np.array([has_letter(x) for x in column.to_pylist()])
             best, share = np.zeros(len(column), np.int64), np.zeros(len(column))
             if trees:
                 bits = trees.cost(*words.utf8(column))
