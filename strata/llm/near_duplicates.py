@@ -10,7 +10,10 @@
 4. Linked classes are joined to components. Buckets that still hold several
    components may hide a link between two members that are both unlike the first.
    There, and only there, each member outside the bucket's largest component is
-   compared with all of other components, in blocks of bounded size.
+   compared with all of other components, in blocks of bounded size. The first one
+   is left out, as all have been compared with it.
+5. Every document gets the component of its class. Classes that hold a large part of
+   all documents are few, and their components are sent to where the documents are.
 
 Two texts at the least similarity miss each other in all 32 bands with a probability
 of about one in twenty million.
@@ -41,6 +44,8 @@ BINS, BAND = 128, 4
 HASH_BITS = 52
 #: Texts that can be numbered at a time; one number more marks their end.
 TEXTS = (1 << (64 - HASH_BITS)) - 1
+#: A class is large if it holds more than this part of all documents.
+LARGE_CLASS = 1 / 1000
 #: Members of a bucket that are compared with as many others at a time.
 BLOCK = 512
 #: Shingles that are counted at a time.
@@ -166,7 +171,7 @@ def _similar(table: pa.Table) -> pa.Table:
 
 def hidden_links(members: DataFrame, components: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links between components that share a bucket but not its first member."""
-    known = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    known = members.where("node != src").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     sizes = known.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("key"))
     mixed = (
         sizes.groupBy("bucket")
@@ -189,25 +194,40 @@ def hidden_links(members: DataFrame, components: DataFrame, docs: DataFrame, wid
     )
 
 
+def _of_documents(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """The (doc_id, n_shingles, component_id) of all described documents, by the
+    (set_key, component, copies) of their classes."""
+    filled, empty = described.where("n_shingles > 0"), described.where("n_shingles = 0")
+    large = F.col("copies") > described.count() * LARGE_CLASS
+    few = F.broadcast(classes.where(large).drop("copies"))  # at most 1 / LARGE_CLASS rows
+    common = filled.join(few, "set_key")
+    others = filled.join(few, "set_key", "left_anti").join(classes.where(~large).drop("copies"), "set_key", "left")
+    named = common.unionByName(others).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return named.unionByName(empty.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """For each (doc_id, text) row its number of shingles of ``width`` words and the
     smallest id that near-duplicate links lead to, its own if there are none."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = cut_lineage(docs.mapInArrow(lambda batches: _describe(batches, width), "doc_id long, n_shingles long, set_key long, bands array<long>"))
     filled = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    banded = classes.select("node", F.explode("bands").alias("bucket"))
-    stars = banded.groupBy("bucket").agg(F.min("node").alias("src"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(banded.join(stars, "bucket").select("bucket", "node", "src"))
-    spokes = members.where("node != src").select("src", F.col("node").alias("dst")).distinct()
+    classes = filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.count("*").alias("copies")
+    )
+    banded = classes.select("node", "size", F.explode("bands").alias("bucket"))
+    stars = banded.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(banded.join(stars, "bucket").select("bucket", "node", "size", F.col("first.node").alias("src"), F.col("first.size").alias("src_size")))
+    # Sets whose sizes differ too much cannot be similar.
+    alike = 100 * F.least("size", "src_size") >= LEAST_PERCENT * F.greatest("size", "src_size")
+    spokes = members.where("node != src").where(alike).select("src", F.col("node").alias("dst")).distinct()
     links = cut_lineage(confirmed(spokes, docs, width))
     components = connected_components(links)
     more = cut_lineage(hidden_links(members, components, docs, width))
     joined = components.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(more)
     components = connected_components(joined)
-    named = described.join(classes.select("set_key", "node"), "set_key", "left").join(components, "node", "left")
-    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-    return named.select("doc_id", "n_shingles", F.coalesce(own, "doc_id").alias("component_id"))
+    named = classes.select("set_key", "node", "copies").join(components, "node", "left")
+    return _of_documents(described.drop("bands"), named.select("set_key", F.coalesce("component", "node").alias("component"), "copies"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,7 +187,9 @@ def test_numbers_beside_finds_stay_candidates():
     assert [text[a:b] for a, b in found] == ["5550109999", "555 010 9998"]
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("large", [1 / 1000, 1 / 20])
+def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch, large):
+    monkeypatch.setattr(near_duplicates, "LARGE_CLASS", large)
     sets = {}
     for i, text in texts.items():
         w = BLANK_WORD.findall(text.lower())
