@@ -12,6 +12,7 @@ archive without shards. Other columns of the documents are not used.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,50 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return shards.mapInArrow(_read_shards, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def _search(spark: SparkSession, path: str, find: Callable[[WaveletMatrix, dict], dict], schema: str) -> DataFrame:
+    """What ``find`` gets from the wavelet matrix of each shard, as columns."""
+
+    def run(batches):
+        for batch in batches:
+            for shard in batch.to_pylist():
+                yield pa.RecordBatch.from_pydict(find(WaveletMatrix.from_bytes(shard["tokens"]), shard))
+
+    return read_shards(spark, path).select("doc_ids", "first", "tokens", "start").mapInArrow(run, schema)
+
+
+def tokens_at(spark: SparkSession, path: str, places: Sequence[int]) -> DataFrame:
+    """The (place, token_id) at these places of the archive; none beyond its ends."""
+    wanted = np.unique(np.array(places, np.int64))
+
+    def find(matrix, shard):
+        low, high = np.searchsorted(wanted, [shard["start"], shard["start"] + matrix.size])
+        return {"place": wanted[low:high], "token_id": matrix.access(wanted[low:high] - shard["start"])[0]}
+
+    return _search(spark, path, find, "place long, token_id long")
+
+
+def count_tokens(spark: SparkSession, path: str, token_ids: Sequence[int]) -> DataFrame:
+    """How often the archive holds each of these ids: (token_id, n)."""
+    wanted = np.unique(np.array(token_ids, np.int64))
+
+    def find(matrix, shard):
+        return {"token_id": wanted, "n": matrix.rank(wanted, np.full(len(wanted), matrix.size))}
+
+    return _search(spark, path, find, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token_id: int) -> DataFrame:
+    """Every occurrence of an id: its document, its place in the archive, and its
+    ``offset`` in the document."""
+
+    def find(matrix, shard):
+        at, first = matrix.occurrences(token_id), np.array(shard["first"])
+        row = np.searchsorted(first, at, "right") - 1
+        return {"doc_id": pa.array(shard["doc_ids"], pa.int64()).take(pa.array(row)), "place": at + shard["start"], "offset": at - first[row]}
+
+    return _search(spark, path, find, "doc_id long, place long, offset long")
+
+
 def archived_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives all documents as tokens and reads the archive back."""
     path = scratch_dir(spark, "token-archive")

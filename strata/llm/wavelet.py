@@ -41,8 +41,11 @@ class BitPlane:
 
     def select(self, n: np.ndarray, of_ones: bool) -> np.ndarray:
         """Place of the n-th one or zero, counted from 0."""
-        bits = np.unpackbits(self.data.view(np.uint8), bitorder="little")
-        return np.flatnonzero(bits == of_ones)[n]
+        before = self.before if of_ones else 64 * np.arange(len(self.before)) - self.before
+        word = np.searchsorted(before, n, "right") - 1
+        bits = np.unpackbits(self.data[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") == of_ones
+        inside = np.cumsum(bits, axis=1, dtype=np.uint8) > (n - before[word])[:, None]
+        return 64 * word + inside.argmax(axis=1)
 
     def all(self, size: int) -> np.ndarray:
         return np.unpackbits(self.data.view(np.uint8), count=size, bitorder="little").view(bool)

@@ -122,11 +122,20 @@ def test_packing_is_gapless_and_close_to_the_bound(docs):
 def test_token_archive_round_trip(spark, docs, texts, tmp_path):
     token_archive.write_archive(docs, str(tmp_path / "archive"))
     rows = sorted(token_archive.read_documents(spark, str(tmp_path / "archive")).collect())
-    encode, start = tokens.WordEncoder(tokens.tokenizer_text()).tokenizer.encode, 0
+    encode, start, placed = tokens.WordEncoder(tokens.tokenizer_text()).tokenizer.encode, 0, []
     for (doc_id, text), row in zip(sorted(texts.items()), rows, strict=True):
         ids = np.array([*encode(text, add_special_tokens=False).ids, 2], "<u4")
         assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
+        placed += [(doc_id, start + k, k, int(x)) for k, x in enumerate(ids)]
         start += len(ids)
+    path, common = str(tmp_path / "archive"), Counter(x for *_, x in placed).most_common(1)[0][0]
+    for token_id in (2, common, 60_000, 1 << 20):
+        found = sorted(map(tuple, token_archive.find_token(spark, path, token_id).collect()))
+        assert found == [p[:3] for p in placed if p[3] == token_id]
+    counts = dict(map(tuple, token_archive.count_tokens(spark, path, [common, 2, 60_000, 1 << 20]).collect()))
+    assert counts == {x: sum(p[3] == x for p in placed) for x in (common, 2, 60_000, 1 << 20)}
+    places = [0, 5, 77, start - 1]
+    assert sorted(map(tuple, token_archive.tokens_at(spark, path, [*places, start, -1]).collect())) == [(p, placed[p][3]) for p in places]
 
 
 def test_arc_records_become_warc_records(spark, tmp_path):
