@@ -8,8 +8,9 @@ word, the word before it (a skip) and both together are hashed to rows of weight
   that most often came last before it, which tells languages and topics apart. Words
   seen once share a class with unseen ones.
 * The weights are trained by distributed updates: each goes over its own share of the
-  training texts, sums observed and expected classes for every row in Spark, and moves
-  the weights by the ratio of the two. Together the shares are all training texts.
+  training texts and sums observed and expected classes for every row in Spark. Their
+  difference is the gradient, which moves each weight by a step scaled to how often it
+  is used. Together the shares are all training texts.
 * Texts are scored in batches: only rows that a batch uses are gathered.
 
 The most frequent words, at most ``VOCABULARY`` of them, go to all executors; counts of
@@ -38,10 +39,12 @@ from strata.sources.workspace import cut_lineage
 
 VOCABULARY = 1 << 20
 ANCHORS = 31
-#: Texts from which the anchors, the most frequent words, are taken.
-ANCHOR_ROWS = 2_000
+#: The anchors are the most frequent words of all texts. A chunk of texts only names
+#: words that make up at least this part of its own.
+ANCHOR_SHARE = 1 / 2_000
 ROWS = 1 << 14
 UPDATES = 3
+RATE = 2.0
 SMOOTHING = 2.0
 #: Tokens that are scored at a time.
 BATCH = 1 << 15
@@ -57,16 +60,18 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashed, found.first[1:], END), found.first + np.arange(len(found.first))
 
 
-def _frequent(docs: DataFrame, share: float) -> np.ndarray:
-    """The most frequent words of a sample."""
+def _frequent(docs: DataFrame) -> np.ndarray:
+    """The most frequent words of all texts."""
 
     def count(batches):
         for batch in words.chunks(batches, "text"):
-            word, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+            code, word = pd.factorize(tokens(batch.column("text"))[0])
+            n = np.bincount(code)
+            often = n >= ANCHOR_SHARE * len(code)
+            yield pa.record_batch([pa.array(word[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
 
-    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    top = sample.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(ANCHORS)
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(ANCHORS)
     return np.sort(np.array([r["word"] for r in top.collect()], np.int64).view(np.uint64))
 
 
@@ -197,13 +202,14 @@ def updated(model: Model, docs: DataFrame) -> Model:
     for row in sums.collect():  # as many rows at any corpus size
         observed, expected = np.frombuffer(row["sums"], np.float32).reshape(2, ROWS)
         prior = SMOOTHING * ANCHORS * np.exp(model.bias[row["group"]])
-        model.weights[row["group"]] += np.log((observed + prior) / (expected + prior)) / 3
+        # Three rows share each token's step.
+        model.weights[row["group"]] += RATE / 3 * (observed - expected) / ((observed + expected) / 2 + prior)
     return model
 
 
 def train(docs: DataFrame, updates: int = UPDATES) -> tuple[Model, DataFrame]:
     """A model of the (text) rows and the counts of all their words."""
-    anchors = _frequent(docs, min(1.0, ANCHOR_ROWS / max(docs.count(), 1)))
+    anchors = _frequent(docs)
     counts = cut_lineage(count_words(docs, anchors))
     seen = counts.agg(F.sum("n"), F.count("*")).first()
     by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator()
