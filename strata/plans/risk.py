@@ -21,7 +21,7 @@ from strata.operators.latest import latest_per_key
 from strata.operators.ordering import with_positions
 from strata.plans.bureau import BUREAU_SQL, PAYMENT_ORDER, VALID_STATUSES, Bureau, Feeds
 from strata.sources.catalog import Lakehouse, lakehouse_for, overwrite_table
-from strata.sources.workspace import scratch_dir
+from strata.sources.workspace import cut_lineage, scratch_dir
 
 FEATURES = [
     "contracts", "active_contracts", "providers", "total_limit", "installments_12m",
@@ -172,7 +172,7 @@ def default_risk_model(spark: SparkSession, tables_dir: str, lake: Lakehouse | N
     every labelled subject (gold.risk_scores)."""
     feeds = Feeds(spark, tables_dir)
     features = risk_features(Bureau.from_feeds(feeds), feeds.table("default_flags"), feeds.table("inquiries"))
-    features = features.cache()
+    features = cut_lineage(features)  # few partitions, however many tasks made them
     model = train_default_model(features)
     model.write().save(model_path or scratch_dir(spark, "default-model"))
     scores = score(model, features).select("doc_number", "split", "score")

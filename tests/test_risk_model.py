@@ -1,5 +1,6 @@
 """Held-out quality of the default model, and point-in-time features."""
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -35,3 +36,19 @@ def test_deciles_cover_holdout(spark, sf001):
 
 def test_features_match_sql(spark, odd):
     assert diff(risk.subject_risk_features(spark, odd), duck(odd), risk.RISK_FEATURES_SQL) is None
+
+
+def test_model_reads_few_partitions_however_many_tasks_made_its_input(spark, sf0001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def train(features):
+        raise Seen(features.rdd.getNumPartitions())
+
+    made = risk.risk_features
+    monkeypatch.setattr(risk, "risk_features", lambda *args: made(*args).repartition(40))
+    monkeypatch.setattr(risk, "train_default_model", train)
+    for job in (risk.default_risk_model,):
+        with pytest.raises(Seen) as seen:
+            job(spark, sf0001)
+        assert seen.value.args[0] < 20
