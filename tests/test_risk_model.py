@@ -48,7 +48,7 @@ def test_model_reads_few_partitions_however_many_tasks_made_its_input(spark, sf0
     made = risk.risk_features
     monkeypatch.setattr(risk, "risk_features", lambda *args: made(*args).repartition(40))
     monkeypatch.setattr(risk, "train_default_model", train)
-    for job in (risk.default_risk_model,):
+    for job in (risk.default_risk_model, risk.default_model_evaluation):
         with pytest.raises(Seen) as seen:
             job(spark, sf0001)
         assert seen.value.args[0] < 20
