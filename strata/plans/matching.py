@@ -12,9 +12,10 @@ feed defects still meet:
   contacts but not birth dates;
 * the document key, when it is a valid one.
 
-The graph is bipartite (records to key values), so a key shared by many
-records adds one edge per record, never one per pair of records; components
-are found by the graph operator for connected components.
+Each record is linked to the smallest record that has the same key, so a key
+shared by many records adds one edge per record, never one per pair of records,
+and a key of one record adds none; components are found by the graph operator for
+connected components.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ from strata.sources.workspace import cut_lineage
 # Accented letters of the feeds' languages and their unaccented forms.
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëíìîïóòôõöúùûüçñ"
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
-#: Sorts after all record ids, so a record names its group.
-KEY_PREFIX = "~"
 
 
 def name_key(name: F.Column, birth: F.Column) -> F.Column:
@@ -44,6 +43,16 @@ def name_key(name: F.Column, birth: F.Column) -> F.Column:
     )
 
 
+def shared_key_edges(keys: DataFrame) -> DataFrame:
+    """Edges (src, dst) from each record to the smallest record that shares a key with
+    it; ``keys`` has (record_id, k). A key that only one record has adds nothing. Ids are
+    given as bytes, half as long as their hex text and in the same order."""
+    ids = keys.select(F.unhex("record_id").alias("src"), "k")
+    least = ids.groupBy("k").agg(F.min("src").alias("dst"), F.max("src").alias("_last"))
+    shared = least.filter(F.col("dst") != F.col("_last")).drop("_last")
+    return ids.join(shared, "k").filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+
+
 def fuzzy_subject_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conformed subject record with the match group it falls in."""
     raw = Feeds(spark, tables_dir).subjects_raw
@@ -62,8 +71,9 @@ def fuzzy_subject_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
         .dropna()
         .distinct()
     )
-    edges = keys.select(F.col("record_id").alias("src"), F.concat(F.lit(KEY_PREFIX), "k").alias("dst"))
-    groups = connected_components(edges).withColumnRenamed("node", "record_id")
+    groups = connected_components(shared_key_edges(keys)).select(
+        F.lower(F.hex("node")).alias("record_id"), F.lower(F.hex("component")).alias("component")
+    )
     labelled = records.join(groups, "record_id", "left").withColumn(
         "match_group", F.coalesce("component", "record_id")
     )
