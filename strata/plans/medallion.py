@@ -107,32 +107,37 @@ def build_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     overwrite_table(
         bronze.subjects_checked.filter(~F.col(PASSED)).drop(PASSED), t("silver", "subjects_rejects")
     )
-    overwrite_table(bronze.subjects_superseded, t("silver", "subjects_superseded"))
     overwrite_table(bronze.subjects_current, t("silver", "subjects"))
+    silver_subjects = spark.table(t("silver", "subjects"))
+    # Superseded rows are the valid ones less the current ones, as written.
+    valid = bronze.subjects_valid.select(*SUBJECT_COLUMNS)
+    overwrite_table(valid.exceptAll(silver_subjects.select(*SUBJECT_COLUMNS)), t("silver", "subjects_superseded"))
     # silver: contracts (invalid status is a rule reject; orphans stay, flagged)
     overwrite_table(
         bronze.contracts_bronze.filter(~F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False))),
         t("silver", "contracts_rejects"),
     )
-    _, superseded = bronze.contract_revisions_split()
-    overwrite_table(superseded, t("silver", "contracts_superseded"))
-    overwrite_table(bronze.contracts_current, t("silver", "contracts"))
+    revisions = bronze.contracts_status_valid.select(*CONTRACT_COLUMNS)
+    current = cut_lineage(latest_per_key(revisions, ["contract_key"], CONTRACT_ORDER))
+    overwrite_table(revisions.exceptAll(current), t("silver", "contracts_superseded"))
+    overwrite_table(flag_contracts(current, silver_subjects.select("doc_key")), t("silver", "contracts"))
     # silver: payments
     overwrite_table(
         bronze.payments_checked.filter(~F.col(PASSED)).drop(PASSED), t("silver", "payments_rejects")
     )
+    bronze.__dict__["payments_linked"] = cut_lineage(bronze.payments_linked)  # linked once for the tables below
     overwrite_table(
         bronze.payments_linked.filter(~F.col("linked")).drop("linked"), t("silver", "payments_orphans")
     )
-    _, pay_superseded = bronze.payments_split()
-    overwrite_table(pay_superseded.select(*PAYMENT_COLUMNS), t("silver", "payments_superseded"))
     overwrite_table(
         bronze.payments_current.withColumn(MONTH, F.trunc("due_date", "month")),
         t("silver", "payments"), partition_by=[MONTH],
     )
     silver_contracts = spark.table(t("silver", "contracts"))
     silver_payments = spark.table(t("silver", "payments")).select(*PAYMENT_COLUMNS)
-    silver_subjects = spark.table(t("silver", "subjects"))
+    overwrite_table(
+        bronze.payments_known.select(*PAYMENT_COLUMNS).exceptAll(silver_payments), t("silver", "payments_superseded")
+    )
     # gold
     overwrite_table(
         payment_performance(silver_payments, silver_contracts), t("gold", "payment_performance"), partition_by=[MONTH]

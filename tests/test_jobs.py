@@ -6,8 +6,9 @@ import math
 from pyspark.sql import functions as F
 
 from compare import duck
-from strata.plans import audit, credit, gold, inquiries, ownership, refine
+from strata.plans import audit, credit, gold, inquiries, medallion, ownership, refine
 from strata.plans.bureau import Bureau, Feeds
+from strata.sources.catalog import isolated_lakehouse, overwrite_table
 
 
 def test_every_raw_payment_has_one_outcome(spark, odd):
@@ -134,3 +135,19 @@ def test_erasure_removes_every_matching_row(spark, sf0001):
         "inquiries": feeds.table("inquiries").filter(digits("doc_number") == key).count(),
     }
     assert got == want and want["contracts"] > 0
+
+
+def test_superseded_rows_come_from_the_written_current_ones(spark, sf0001, monkeypatch):
+    """Current payments are worked out once, not again for the rows that they replace."""
+    lake, feeds, read = isolated_lakehouse(spark, "superseded"), Feeds(spark, sf0001), {}
+    for table in medallion.FEED_TABLES.values():
+        overwrite_table(feeds.table(table), lake.table("raw", table))
+
+    def write(df, name, **how):
+        read[name] = df.inputFiles()
+        overwrite_table(df, name, **how)
+
+    monkeypatch.setattr(medallion, "overwrite_table", write)
+    medallion.build_layers(spark, lake)
+    files = read[lake.table("silver", "payments_superseded")]
+    assert any(f"/{medallion.MONTH}=" in f for f in files)
