@@ -25,8 +25,10 @@ def sample_size(rows: Column, fraction: float, minimum: int) -> Column:
 def stratified_sample(df: DataFrame, strata: list[str], fraction: float, minimum: int, seed: int) -> DataFrame:
     """``sample_size`` rows per stratum, chosen at random without replacement."""
     cols = df.columns
-    # Identical rows are numbered, so that each has a chance of its own.
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Identical rows are numbered, so that each has a chance of its own. They are counted
+    # after an even spread, so no task holds the distinct rows of a whole large file.
+    spread = df.withColumn("_at", F.monotonically_increasing_id()).repartition("_at").drop("_at")
+    copies = spread.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).drop("_copies")
     u = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols], "_copy").bitwiseAND(F.lit(_MASK)) / F.lit(float(2**63))
     scored = rows.withColumn("_u", u)

@@ -153,3 +153,10 @@ def test_positions_are_a_global_ranking(spark):
     got = [r["id"] for r in ranked.orderBy("position").collect()]
     assert got == [r[1] for r in sorted((i % 17, i) for i in range(200))]
     assert sorted(r["position"] for r in ranked.collect()) == list(range(1, 201))
+
+
+def test_sample_counts_copies_after_an_even_spread(spark):
+    df = spark.range(0, 1000, 1, 1).selectExpr("id % 3 AS s", "id")
+    plan = stratified_sample(df, ["s"], 0.01, 5, 42)._jdf.queryExecution().sparkPlan().toString()
+    copies = plan[:plan.index("monotonically_increasing_id")]
+    assert copies.rindex("Exchange") > copies.rindex("Aggregate")
