@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources.catalog import Lakehouse, append_table
-from strata.sources.workspace import cut_lineage
+from strata.sources.workspace import bulk_listing, cut_lineage
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -70,7 +70,9 @@ def read_delivered(
             reader = reader.options(**CSV_OPTIONS)
     else:
         reader = reader.schema(schema)
-    df = reader.option("pathGlobFilter", f"*.{fmt}").load(paths).withColumn("_path", F.col("_metadata.file_path"))
+    with bulk_listing(spark):
+        df = reader.option("pathGlobFilter", f"*.{fmt}").load(paths)
+    df = df.withColumn("_path", F.col("_metadata.file_path"))
     if CORRUPT not in df.columns:
         return df.withColumn(CORRUPT, F.lit(None).cast("string"))
     parsed = F.col(CORRUPT).isNull()
