@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.operators.latest import latest_per_key
+from strata.operators.latest import latest_per_key, split_latest
 from strata.operators.references import flag_matches
 from strata.operators.validate import FAILED, PASSED
 from strata.functions.parse import ntz_literal, parse_date
@@ -292,9 +292,66 @@ def _digits(c: str) -> F.Column:
     return F.regexp_replace(F.col(c), "[^0-9]", "")
 
 
+def _erase_rows(name: str, gone: DataFrame, left: DataFrame) -> int:
+    """Write a table again as ``left`` if it holds rows to erase; returns their number."""
+    n = gone.count()
+    if n:
+        overwrite_table(left, name)
+    return n
+
+
+def _erase_where(spark: SparkSession, name: str, condition: F.Column) -> int:
+    table, matches = spark.table(name), F.coalesce(condition, F.lit(False))
+    return _erase_rows(name, table.filter(matches), table.filter(~matches))
+
+
+def _erase_refs(spark: SparkSession, name: str, refs: DataFrame, column: str = "contract_key") -> int:
+    """Erase the rows of the given contracts."""
+    table = spark.table(name)
+    tagged = table.withColumn("_ref", F.upper(F.trim(column)))
+    gone, left = (tagged.join(refs, "_ref", how).select(*table.columns) for how in ("left_semi", "left_anti"))
+    return _erase_rows(name, gone, left)
+
+
+def _erase_from_layers(spark: SparkSession, lake: Lakehouse, key: str, refs: DataFrame) -> None:
+    """Erase a document and its contracts' payments from bronze and silver, and bring
+    gold up to date. Only keys that the document touches are worked out again."""
+    t = lake.table
+    _erase_where(spark, t("bronze", "subject_records_rejects"), _digits("doc_number") == key)
+    _erase_where(spark, t("bronze", "contracts_rejects"), _digits("doc_number") == key)
+    _erase_refs(spark, t("bronze", "payments_rejects"), refs, "contract_ref")
+    for name in (t("bronze", "subject_records"), t("bronze", "contracts"), t("silver", "subjects"),
+                 t("silver", "subjects_rejects"), t("silver", "subjects_superseded"), t("silver", "contracts_rejects")):
+        _erase_where(spark, name, F.col("doc_key") == key)
+    # Revisions of these contracts that name another document stay.
+    keys = refs.withColumnRenamed("_ref", "contract_key")
+    revisions = cut_lineage(
+        spark.table(t("bronze", "contracts")).filter(F.col("status").isin(*VALID_STATUSES))
+        .join(keys, "contract_key", "left_semi").select(*CONTRACT_COLUMNS)
+    )
+    best, replaced = split_latest(revisions, ["contract_key"], CONTRACT_ORDER)
+    best = flag_contracts(best, spark.table(t("silver", "subjects")).select("doc_key"))
+    for name, rows in ((t("silver", "contracts"), best), (t("silver", "contracts_superseded"), replaced)):
+        stored = spark.table(name)
+        others = stored.join(keys, "contract_key", "left_anti").select(*stored.columns)
+        overwrite_table(others.unionByName(rows), name)
+    for name in (t("bronze", "payments"), t("silver", "payments_rejects"), t("silver", "payments_orphans"),
+                 t("silver", "payments_superseded")):
+        _erase_refs(spark, name, refs)
+    payments = spark.table(t("silver", "payments"))
+    months = cut_lineage(payments.join(keys, "contract_key", "left_semi").select(MONTH).distinct())
+    left = payments.join(months, MONTH, "left_semi").join(keys, "contract_key", "left_anti")
+    replace_partitions(spark, t("silver", "payments"), left, months)
+    refresh_gold_months(spark, lake, months)
+    overwrite_table(
+        exposure_by_state_product(spark.table(t("silver", "contracts")), spark.table(t("silver", "subjects"))),
+        t("gold", "exposure_by_state_product"),
+    )
+
+
 def erase_subject(spark: SparkSession, lake: Lakehouse, key: str) -> DataFrame:
-    """Remove every record of one document key from raw, rebuild the other
-    layers from raw without it, and log the erasure (key and time).
+    """Remove every record of one document key from all layers, bring gold up to date
+    without it, and log the erasure (key and time).
 
     Returns (table_name, rows_removed) per raw table.
     """
@@ -312,18 +369,12 @@ def erase_subject(spark: SparkSession, lake: Lakehouse, key: str) -> DataFrame:
     removed = []
     for table in ("subject_records", "contracts", "payments", "partner_links", "inquiries"):
         name = t("raw", table)
-        df = spark.table(name)
-        if table == "payments":
-            tagged = df.withColumn("_ref", F.upper(F.trim("contract_ref")))
-            keep = tagged.join(refs, "_ref", "left_anti").drop("_ref")
-        else:
-            keep = df.filter(~F.coalesce(conditions[table], F.lit(False)))
-        keep = cut_lineage(keep)
-        n = df.count() - keep.count()
+        n = _erase_refs(spark, name, refs, "contract_ref") if table == "payments" else _erase_where(spark, name, conditions[table])
         removed.append((table, n))
-        if n:
-            overwrite_table(keep, name)
-    build_layers(spark, lake)
+    if refs.filter("_ref IS NULL OR _ref = ''").isEmpty():
+        _erase_from_layers(spark, lake, key, refs)
+    else:  # contracts without a reference cannot be told apart after raw
+        build_layers(spark, lake)
     log = t("gold", "erasure_log")
     entry = spark.createDataFrame([(key, dt.datetime.now())], "doc_key string, erased_at timestamp_ntz")
     if spark.catalog.tableExists(log):
@@ -348,8 +399,11 @@ def subject_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = isolated_lakehouse(spark, "erasure")
     for table in ("subject_records", "contracts", "payments", "partner_links", "inquiries"):
         overwrite_table(feeds.table(table), lake.table("raw", table))
-    key = subject_with_most_contracts(Bureau.from_feeds(feeds))
     build_layers(spark, lake)
+    written = Bureau()
+    for current in ("subjects", "contracts"):
+        written.__dict__[f"{current}_current"] = spark.table(lake.table("silver", current))
+    key = subject_with_most_contracts(written)
     return erase_subject(spark, lake, key)
 
 

@@ -9,6 +9,7 @@ from compare import duck
 from strata.plans import audit, credit, gold, inquiries, medallion, ownership, refine
 from strata.plans.bureau import Bureau, Feeds
 from strata.sources.catalog import isolated_lakehouse, overwrite_table
+from strata.sources.workspace import cut_lineage
 
 
 def test_every_raw_payment_has_one_outcome(spark, odd):
@@ -137,6 +138,33 @@ def test_erasure_removes_every_matching_row(spark, sf0001):
     assert got == want and want["contracts"] > 0
 
 
+def test_erasure_leaves_what_a_full_build_gives_without_one(spark, sf0001, monkeypatch):
+    """Also where a revision of an erased contract names another document."""
+    lake, feeds = isolated_lakehouse(spark, "erased"), Feeds(spark, sf0001)
+    key = medallion.subject_with_most_contracts(Bureau.from_feeds(feeds))
+    for table in (*medallion.FEED_TABLES.values(), "inquiries"):
+        rows = feeds.table(table)
+        if table == "contracts":
+            mine = F.regexp_replace("doc_number", "[^0-9]", "") == key
+            other = rows.filter(~mine).agg(F.min("doc_number")).first()[0]
+            rows = rows.unionByName(rows.filter(mine).withColumn("doc_number", F.lit(other)))
+        overwrite_table(rows, lake.table("raw", table))
+    medallion.build_layers(spark, lake)
+    with monkeypatch.context() as m:
+        m.setattr(medallion, "build_layers", None)
+        medallion.erase_subject(spark, lake, key)
+    names = [lake.table(layer, r.name) for layer in ("bronze", "silver", "gold")
+             for r in spark.catalog.listTables(lake.layer(layer)) if r.name != "erasure_log"]
+    erased = {name: cut_lineage(spark.table(name)) for name in names}
+    medallion.build_layers(spark, lake)
+    for name, rows in erased.items():
+        full = spark.table(name)
+        assert rows.columns == full.columns
+        cents = [F.round(c, 2).alias(c) if kind == "double" else F.col(c) for c, kind in full.dtypes]
+        rows, full = rows.select(*cents), full.select(*cents)
+        assert rows.exceptAll(full).isEmpty() and full.exceptAll(rows).isEmpty(), name
+
+
 def test_superseded_rows_come_from_the_written_current_ones(spark, sf0001, monkeypatch):
     """Current payments are worked out once, not again for the rows that they replace."""
     lake, feeds, read = isolated_lakehouse(spark, "superseded"), Feeds(spark, sf0001), {}
