@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources.catalog import Lakehouse, append_table
-from strata.sources.workspace import bulk_listing, cut_lineage
+from strata.sources.workspace import bulk_listing, cut_lineage, packed_reading
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -115,7 +115,9 @@ def land_feed(
     """Land the new deliveries of one feed into ``raw.<table>``; returns the
     number of deliveries landed by this call."""
     name = lake.table("raw", table)
-    landed = spark.table(name).select("_batch_id", "_source_file") if spark.catalog.tableExists(name) else None
+    landed = None
+    if spark.catalog.tableExists(name):
+        landed = spark.table(name).select("_batch_id", "_source_file").distinct()  # files, not rows: scanned once
     todo = pending_deliveries(manifest.filter(F.col("feed") == feed), landed).join(
         providers.select("provider_id", F.col("provider_code").alias("_source")), "provider_id", "left"
     )
@@ -136,6 +138,9 @@ def land_feed(
         F.col("delivery_id").alias("_batch_id"), F.col("file_path").alias("_source_file"), "_source",
         _normalize(F.concat(F.lit(root + "/"), F.col("file_path"))).alias("_norm"),
     )
+    # One row per file, as in the file listing that Spark's driver holds anyway. Rows are
+    # then matched where they are read, and never shuffled by their long paths.
+    keys = F.broadcast(keys)
     payload = [f.name for f in schema.fields]
     frames = []
     for fmt, paths in sorted(by_format.items()):
@@ -146,7 +151,8 @@ def land_feed(
     for f in frames[1:]:
         rows = rows.unionByName(f)
     rows = with_record_id(rows, payload + [CORRUPT]).select(*payload, *PROVENANCE)
-    append_table(rows, name)
+    with packed_reading(spark):
+        append_table(rows, name)
     return taken
 
 
