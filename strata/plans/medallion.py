@@ -542,9 +542,10 @@ def flag_contracts(state: DataFrame, subject_keys: DataFrame) -> DataFrame:
 def merge_payments(spark: SparkSession, table: str, incoming: DataFrame, losers: str) -> DataFrame:
     """Merge linked payment rows into the month-partitioned silver table and append
     the rows they replace, or that lose to stored ones, to ``losers``; returns the
-    months rewritten. Only those months' partitions change."""
+    months rewritten. Only those months' partitions change. ``incoming`` is read several
+    times, so it should come from files."""
     keys = ["contract_key", "installment_no"]
-    incoming = cut_lineage(incoming.withColumn(MONTH, F.trunc("due_date", "month")))
+    incoming = incoming.withColumn(MONTH, F.trunc("due_date", "month"))
     stored = spark.table(table)
     hit = stored.join(incoming.select(*keys).distinct(), keys, "left_semi")
     months = cut_lineage(incoming.select(MONTH).unionByName(hit.select(MONTH)).distinct())
