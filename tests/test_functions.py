@@ -31,6 +31,8 @@ def test_dates_are_strict(spark):
     assert one(spark, "31/01/2025", both) == dt.date(2025, 1, 31)
     assert one(spark, "2025-1-5", both) is None
     assert one(spark, "31/01/2025", parse_date) is None
+    for text in ("2025-01-31\n", "31/01/2025\n", " 2025-01-31", "30/02/2024"):
+        assert one(spark, text, both) is None
 
 
 def test_timestamp(spark):
